@@ -37,7 +37,7 @@ def exclusive_prefix(
     keys: Sequence[str],
     order: str,
     values: Mapping[str, tuple[str, str]],
-    fan_out: int = FAN_OUT,
+    fan_out: int | None = None,
 ) -> DataFrame:
     """Add, for each output name, the sum or max of a column over all earlier rows.
 
@@ -45,6 +45,7 @@ def exclusive_prefix(
     ``(input column, "sum" | "max")``.  "Earlier" means a smaller ``order``
     within the same keys.  Sums of no rows are 0, maxima of no rows NULL.
     """
+    fan_out = fan_out or FAN_OUT
     grp = "_prefix_grp"
     staged = df.withColumn(grp, idiv(F.col(order), fan_out))
     inner_w = Window.partitionBy(*keys, grp).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -223,3 +223,41 @@ def min_distinct_k(spark: SparkSession, data_dir: str, k_max: int = 32, share: f
     cur.unpersist()
     rows = [(f, found.get(f)) for f in [r[0] for r in files.collect()]]
     return spark.createDataFrame(rows, "file_id long, k int")
+
+
+def organism_from_kmer_profile(spark: SparkSession, data_dir: str, k: int = 4, test_modulus: int = 5) -> DataFrame:
+    """Predict each current record's organism from its sequence's k-mer profile.
+
+    Training uses labelled records (organism known from the file catalogue)
+    whose record_id is not a multiple of ``test_modulus``; those multiples
+    are held out so accuracy can be measured on records the model never saw.
+    """
+    from seqtally.operators import learn
+
+    cur = current(spark, data_dir).where(F.col("seq").isNotNull())
+    occ = kmers.kmers(record_chunks(cur, ["record_id"], "bases", k), k, ["record_id"])
+    # Iterative training reads the features many times: keep them materialised.
+    feats = learn.profiles(occ, k).persist()
+    labels = cur.join(genome_files(spark, data_dir).select("file_id", "organism"), "file_id").where(
+        F.col("organism").isNotNull()
+    ).select("record_id", F.col("organism").alias("label"))
+    train_ids = labels.where(F.col("record_id") % test_modulus != 0).select("record_id")
+    predicted = learn.train_and_predict(feats, labels, train_ids)
+    # Records without a single window get the most common training label.
+    top = labels.join(train_ids, "record_id", "left_semi").groupBy("label").count().orderBy(
+        F.col("count").desc(), "label"
+    ).limit(1).collect()
+    fallback = F.lit(top[0]["label"] if top else None)
+    return (
+        cur.select("record_id")
+        .join(predicted, "record_id", "left")
+        .select("record_id", F.coalesce(F.col("organism"), fallback).alias("organism"))
+    )
+
+
+def record_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, clusters: int = 8) -> DataFrame:
+    """Group current records by similar canonical k-mer profile with k-means: record_id, cluster."""
+    from seqtally.operators import learn
+
+    occ = occurrences(spark, data_dir, k, ["record_id"])
+    return learn.cluster(learn.profiles(occ, k).persist(), clusters)
