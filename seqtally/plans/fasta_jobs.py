@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqtally.functions.bases import normalize_bases
 from seqtally.operators import composition, kmers
 from seqtally.operators.layout import chunks, distinct_lines, layout
 from seqtally.sources import fasta
@@ -72,7 +73,10 @@ def count_invariants(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     b = canon.groupBy("file_id").agg(F.sum("count").alias("ct"), F.count(F.lit(1)).alias("dc"))
     w = occ.groupBy("file_id").agg(F.count(F.lit(1)).alias("windows"))
     out = files.join(w, "file_id", "left").join(a, "file_id", "left").join(b, "file_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
     return out.select(
         "file_id",
         z("windows").alias("windows"),
@@ -87,8 +91,6 @@ def count_invariants(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def base_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (file_id, base): count of A, C, G, T and N in sequence lines."""
     lines = distinct_lines(fasta_lines(spark, data_dir))
-    from seqtally.functions.bases import normalize_bases
-
     based = lines.withColumn("bases", F.when(F.col("kind") == "sequence", normalize_bases("line")).otherwise(""))
     return composition.base_composition(based)
 
