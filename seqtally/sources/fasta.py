@@ -20,7 +20,8 @@ from seqtally.functions.bases import strict_clean
 from seqtally.operators.layout import distinct_lines, layout
 
 # Split tables up to this many rows are broadcast to the line numbering join;
-# one row per input split, so this covers about 12 PB at 128 MB per split.
+# one row per input split, so this covers about 12 TB of 128 MB splits
+# before the numbering falls back to a shuffled join.
 SPLIT_BROADCAST_ROWS = 100_000
 
 
@@ -32,9 +33,19 @@ def read_fasta_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    return number_lines(raw.select("value", F.col("_metadata.file_path").alias("file"),
+                                   F.col("_metadata.file_block_start").alias("split_start")))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number text lines (value, file, split_start) in file order: file, line_no, line.
+
+    ``raw`` must come straight from a text scan, so that rows of one split
+    are contiguous and in file order inside their partition.
+    """
     tagged = raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        "file",
+        "split_start",
         F.monotonically_increasing_id().alias("row_id"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
@@ -46,7 +57,10 @@ def read_fasta_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     splits = splits.select(
         "file", "split_start", "first_row", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("lines_before")
     )
-    if splits.count() <= SPLIT_BROADCAST_ROWS:
+    # Splits are at most one per file plus one per scan partition, both known
+    # from planning alone; within that bound the split table is broadcast and
+    # the lines are numbered without moving.
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= SPLIT_BROADCAST_ROWS:
         splits = F.broadcast(splits)
     numbered = tagged.join(splits, ["file", "split_start"])
     return numbered.select(
