@@ -81,28 +81,37 @@ def count_canonical(occurrences: DataFrame, k: int, by: Sequence[str] = ()) -> D
 def count_by_type(occurrences: DataFrame, k: int, counting_type: str, by: Sequence[str] = ()) -> DataFrame:
     """by..., counting_type, kmer, count for 'canonical', 'non-canonical' or 'both'.
 
-    'both' counts the occurrences once and derives the canonical table from
-    the as-written one (for small k) or shares the scan (for large k).
+    'both' is one plan over one scan: for small k the as-written table is
+    counted once and each of its rows is emitted under both keys (its own
+    k-mer and its canonical form) before a final small aggregation; for large
+    k each occurrence is emitted under both keys and counted in a single
+    aggregation.
     """
     if counting_type not in COUNTING_TYPES:
         raise ValueError(f"counting type must be one of {COUNTING_TYPES}, got {counting_type!r}")
-    parts = []
-    if counting_type in ("canonical", "both"):
-        if counting_type == "both" and k <= FOLD_MAX_K:
-            canon = fold_to_canonical(count_non_canonical(occurrences, by), by)
-        else:
-            canon = count_canonical(occurrences, k, by)
-        parts.append(canon.select(*by, F.lit("canonical").alias("counting_type"), "kmer", "count"))
-    if counting_type in ("non-canonical", "both"):
-        parts.append(
-            count_non_canonical(occurrences, by).select(
-                *by, F.lit("non-canonical").alias("counting_type"), "kmer", "count"
-            )
+    by = list(by)
+    if counting_type == "canonical":
+        return count_canonical(occurrences, k, by).select(*by, F.lit("canonical").alias("counting_type"), "kmer", "count")
+    if counting_type == "non-canonical":
+        return count_non_canonical(occurrences, by).select(
+            *by, F.lit("non-canonical").alias("counting_type"), "kmer", "count"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if k <= FOLD_MAX_K:
+        source, weight = count_non_canonical(occurrences, by), F.col("count")
+    else:
+        source, weight = occurrences, F.lit(1).cast("long")
+    both = source.select(
+        *by,
+        F.explode(
+            F.array(
+                F.struct(F.lit("canonical").alias("t"), canonical("kmer").alias("m"), weight.alias("c")),
+                F.struct(F.lit("non-canonical").alias("t"), F.col("kmer").alias("m"), weight.alias("c")),
+            )
+        ).alias("x"),
+    )
+    return both.groupBy(*by, F.col("x.t").alias("counting_type"), F.col("x.m").alias("kmer")).agg(
+        F.sum("x.c").cast("long").alias("count")
+    )
 
 
 def rank_sorted(counts: DataFrame, prefix_len: int = 8) -> DataFrame:

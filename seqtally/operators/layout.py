@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqtally.functions.bases import line_kind, normalize_bases, strict_clean, strip_line_end
-from seqtally.operators.prefix import exclusive_prefix, idiv
+from seqtally.operators.prefix import idiv
 
 BLOCK_LINES = 4096
 CHUNK = 16384
@@ -88,13 +88,7 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
         F.sum("is_hdr").alias("b_hdrs"),
         F.max(F.when(F.col("is_hdr") == 1, F.col("in_pos"))).alias("b_hdr_pos"),
     )
-    blocks = exclusive_prefix(
-        blocks, ["file_id"], "block", {"off_pos": ("b_bases", "sum"), "off_hdr": ("b_hdrs", "sum")}
-    )
-    blocks = blocks.withColumn("abs_hdr_pos", F.col("off_pos") + F.col("b_hdr_pos"))
-    blocks = exclusive_prefix(blocks, ["file_id"], "block", {"prev_hdr_pos": ("abs_hdr_pos", "max")}).select(
-        "file_id", "block", "off_pos", "off_hdr", "prev_hdr_pos"
-    )
+    blocks = _block_offsets(blocks)
 
     joined = staged.join(blocks, ["file_id", "block"], "left")
     pos = F.col("off_pos") + F.col("in_pos")
@@ -115,6 +109,46 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     )
 
 
+def _block_offsets(blocks: DataFrame) -> DataFrame:
+    """Per block: bases and headers in earlier blocks of the file, and the
+    file position of the last header before the block.
+
+    Blocks are grouped by ``block // FAN_OUT``; a window inside each group and
+    a second, small window over group totals per file give the running sums
+    and the running maximum of header positions in one pass, with no window
+    ever spanning a whole large file.
+    """
+    from seqtally.operators import prefix
+
+    fan = prefix.FAN_OUT
+    staged = blocks.withColumn("g", idiv(F.col("block"), fan))
+    w = Window.partitionBy("file_id", "g").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inner = staged.withColumn("in_off", F.coalesce(F.sum("b_bases").over(w), F.lit(0))).withColumn(
+        "in_hdrs", F.coalesce(F.sum("b_hdrs").over(w), F.lit(0))
+    )
+    inner = inner.withColumn("in_hdr_max", F.max(F.col("in_off") + F.col("b_hdr_pos")).over(w))
+    totals = inner.groupBy("file_id", "g").agg(
+        F.sum("b_bases").alias("g_bases"),
+        F.sum("b_hdrs").alias("g_hdrs"),
+        F.max(F.col("in_off") + F.col("b_hdr_pos")).alias("g_hdr_max"),
+    )
+    ow = Window.partitionBy("file_id").orderBy("g").rowsBetween(Window.unboundedPreceding, -1)
+    outer = totals.withColumn("o_off", F.coalesce(F.sum("g_bases").over(ow), F.lit(0))).withColumn(
+        "o_hdrs", F.coalesce(F.sum("g_hdrs").over(ow), F.lit(0))
+    )
+    outer = outer.withColumn("o_hdr_max", F.max(F.col("o_off") + F.col("g_hdr_max")).over(ow)).select(
+        "file_id", "g", "o_off", "o_hdrs", "o_hdr_max"
+    )
+    both = inner.join(outer, ["file_id", "g"], "left")
+    return both.select(
+        "file_id",
+        "block",
+        (F.col("o_off") + F.col("in_off")).alias("off_pos"),
+        (F.col("o_hdrs") + F.col("in_hdrs")).alias("off_hdr"),
+        F.greatest(F.col("o_hdr_max"), F.col("o_off") + F.col("in_hdr_max")).alias("prev_hdr_pos"),
+    )
+
+
 def _check(k: int, scope: str) -> None:
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be a positive integer, got {k!r}")
