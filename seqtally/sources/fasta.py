@@ -24,6 +24,9 @@ from seqtally.operators.layout import distinct_lines, layout
 # before the numbering falls back to a shuffled join.
 SPLIT_BROADCAST_ROWS = 100_000
 
+# Suffixes of codecs whose files cannot be split between tasks.
+UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
+
 
 def read_fasta_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Numbered lines of FASTA files: file (path), line_no (from 1, no gaps), line.
@@ -33,8 +36,14 @@ def read_fasta_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
-    return number_lines(raw.select("value", F.col("_metadata.file_path").alias("file"),
-                                   F.col("_metadata.file_block_start").alias("split_start")))
+    numbered = number_lines(
+        raw.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split_start"))
+    )
+    if any(f.endswith(UNSPLITTABLE) for f in raw.inputFiles()):
+        # A compressed file is read by one task; spread its lines by block of
+        # line numbers before any further work.
+        numbered = numbered.repartition("file", F.shiftright("line_no", 12))
+    return numbered
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
