@@ -16,6 +16,7 @@ by row with no row ever larger than ``CHUNK + k - 1`` bases.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +83,11 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     staged = staged.withColumn(
         "in_hdr_pos", F.max(F.when(F.col("is_hdr") == 1, F.col("in_pos"))).over(upto)
     )
+    # Both the block summary and the lines themselves read these rows.  Kept
+    # in memory (spilling to local disk), the lines are scanned, shuffled and
+    # windowed once rather than once per consumer; a lost executor's share is
+    # recomputed from the source.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
 
     blocks = staged.groupBy("file_id", "block").agg(
         F.sum("n").alias("b_bases"),
