@@ -87,7 +87,7 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     # in memory (spilling to local disk), the lines are scanned, shuffled and
     # windowed once rather than once per consumer; a lost executor's share is
     # recomputed from the source.
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = staged.persist(StorageLevel.DISK_ONLY)
 
     blocks = staged.groupBy("file_id", "block").agg(
         F.sum("n").alias("b_bases"),
