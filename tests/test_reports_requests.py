@@ -122,3 +122,15 @@ def test_request_validation(spark):
     r10 = got[10]
     assert (r10.k, r10.counting_type, r10.scope, r10.clean, r10.partitions, r10.output_path) == (
         5, "non-canonical", "continuous", False, 4, "output_dir")
+
+
+def test_command_line_options():
+    from seqtally.cli import parse
+
+    a = parse(["in.fna", "--output", "out", "--k", "3", "--counting-type", "both", "--scope", "record", "--clean"])
+    assert (a.inputs, a.output, a.k, a.counting_type, a.scope, a.clean, a.table) == (
+        ["in.fna"], "out", 3, "both", "record", True, False)
+    with pytest.raises(SystemExit):
+        parse(["in.fna", "--output", "o", "--k", "0"])
+    with pytest.raises(SystemExit):
+        parse(["in.fna", "--output", "o", "--counting-type", "sideways"])
