@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
+    # Split sizes and the lines both read the scan; keeping the tagged lines
+    # on local disk reads (and decompresses) the input once.
+    tagged = tagged.persist(StorageLevel.DISK_ONLY)
     splits = tagged.groupBy("file", "split_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows")
     )
