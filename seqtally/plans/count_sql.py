@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the FASTA counting jobs return.
+"""Plain SQL (DuckDB dialect) stating what the FASTA counting jobs return.
 
 The tests run these statements over the same Parquet tables, registered as
 views under their table names, and compare with the Spark results.  They

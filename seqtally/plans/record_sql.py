@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for record-table and line-table jobs.
+"""Plain SQL (DuckDB dialect) stating what the record-table and line-table jobs return.
 
 Each constant states plainly what one job returns, over the tables
 registered as views under their own names; the tests compare the Spark jobs

@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL run by DuckDB over the same tables."""
+"""Spark jobs against plain SQL statements of the same rules, run by DuckDB over the same tables."""
 
 import math
 
