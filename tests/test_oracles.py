@@ -16,6 +16,13 @@ CASES = [
     (record_jobs.record_quarantine, record_sql.RECORD_QUARANTINE),
     (fasta_jobs.drop_comment_lines, record_sql.DROP_COMMENT_LINES),
     (fasta_jobs.drop_header_lines, record_sql.DROP_HEADER_LINES),
+    (record_jobs.kmers_per_record, record_sql.KMERS_PER_RECORD),
+    (record_jobs.kmer_counts_per_record, record_sql.KMER_COUNTS_PER_RECORD),
+    (record_jobs.record_table_kmer_counts, record_sql.RECORD_TABLE_KMER_COUNTS),
+    (record_jobs.kmer_spectrum, record_sql.KMER_SPECTRUM),
+    (record_jobs.palindromic_kmer_counts, record_sql.PALINDROMIC_KMER_COUNTS),
+    (record_jobs.top_kmers, record_sql.TOP_KMERS),
+    (record_jobs.drop_ambiguous_kmers, record_sql.DROP_AMBIGUOUS_KMERS),
 ]
 
 
