@@ -155,3 +155,17 @@ def test_sketches_within_bounds(ctx):
     for kmer, e in hh.items():
         assert nc[kmer] >= 0.00005 * w_all
         assert nc[kmer] - 0.00005 * w_all <= e <= nc[kmer]
+
+
+def test_jaccard_estimates(ctx):
+    spark, d, cur = ctx
+    sets = {}
+    for f, b, _ in cur.values():
+        for w in windows(b or "", 16):
+            sets.setdefault(f, set()).add(canon(w))
+    got = {(r.file_a, r.file_b): r.jaccard for r in RJ.approx_file_similarity(spark, d).collect()}
+    fs = sorted(sets)
+    assert set(got) == {(a, b) for i, a in enumerate(fs) for b in fs[i + 1:]}
+    for (a, b), est in got.items():
+        exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert abs(est - exact) <= 0.05
