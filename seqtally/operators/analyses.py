@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqtally.functions.bases import canonical, is_palindromic, reverse_complement
+from seqtally.functions.bases import canonical, is_palindromic
 from seqtally.operators.kmers import (
     any_window_pattern,
-    count_canonical,
     count_non_canonical,
     fold_to_canonical,
     kmer_array,
@@ -192,19 +191,3 @@ def kmer_index(c) -> F.Column:
     """Base-4 number of an A/C/G/T k-mer (A=0, C=1, G=2, T=3)."""
     return F.conv(F.translate(c, "ACGT", "0123"), 4, 10).cast("long")
 
-
-__all__ = [
-    "absent_kmers",
-    "all_kmers",
-    "cosine_pairs",
-    "count_canonical",
-    "duplicate_groups",
-    "kmer_index",
-    "palindromic_counts",
-    "positions_of",
-    "reverse_complement",
-    "spectrum",
-    "strand_pairs",
-    "sweep",
-    "top_n",
-]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtally.functions.bases import strict_clean
-from seqtally.operators.layout import distinct_lines, layout
+from seqtally.operators.layout import layout
 
 # Split tables up to this many rows are broadcast to the line numbering join;
 # one row per input split, so this covers about 12 TB of 128 MB splits
@@ -158,15 +158,3 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines whose first character is not '>'."""
     return lines.dropDuplicates(["file_id", "line_no"]).where(~F.col("line").startswith(">"))
 
-
-__all__ = [
-    "assemble",
-    "assemble_sequences",
-    "clean_records",
-    "distinct_lines",
-    "drop_comment_lines",
-    "drop_empty_records",
-    "drop_header_lines",
-    "read_fasta_lines",
-    "records_from_lines",
-]

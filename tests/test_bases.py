@@ -1,6 +1,5 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from seqtally.functions.bases import canonical, is_palindromic, line_kind, normalize_bases, reverse_complement, strict_clean
 from tests.brute import canon, norm, revcomp
