@@ -12,6 +12,7 @@ cluster's configuration; nothing here sets a master.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 
@@ -48,4 +49,6 @@ def main(argv: list[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
+    # Started as a script, only its own folder is on the path.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     sys.exit(main())

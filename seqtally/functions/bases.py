@@ -59,7 +59,7 @@ def count_matches(c: Column | str, pattern: str) -> Column:
 
 def strip_line_end(c: Column | str) -> Column:
     """Drop one final carriage return, as left by CRLF line endings."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), "\r\\z", "")
 
 
 def is_blank(c: Column | str) -> Column:

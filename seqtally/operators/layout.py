@@ -16,7 +16,6 @@ by row with no row ever larger than ``CHUNK + k - 1`` bases.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,12 +82,6 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     staged = staged.withColumn(
         "in_hdr_pos", F.max(F.when(F.col("is_hdr") == 1, F.col("in_pos"))).over(upto)
     )
-    # Both the block summary and the lines themselves read these rows.  Kept
-    # in memory (spilling to local disk), the lines are scanned, shuffled and
-    # windowed once rather than once per consumer; a lost executor's share is
-    # recomputed from the source.
-    staged = staged.persist(StorageLevel.DISK_ONLY)
-
     blocks = staged.groupBy("file_id", "block").agg(
         F.sum("n").alias("b_bases"),
         F.sum("is_hdr").alias("b_hdrs"),
@@ -195,16 +188,23 @@ def chunks(placed: DataFrame, k: int, scope: str = "continuous", chunk: int = CH
     )
 
 
-def record_chunks(records: DataFrame, keys: list[str], seq_col: str, k: int, chunk: int = CHUNK) -> DataFrame:
+def record_chunks(
+    records: DataFrame, keys: list[str], seq_col: str, k: int, chunk: int = CHUNK, shortest: int | None = None
+) -> DataFrame:
     """Cut each row's normalised sequence into chunks overlapping by k-1 bases.
 
+    To read windows of several lengths from the same chunks, give the longest
+    as k and the shortest as ``shortest``: chunks then go on to the last window
+    of the shortest length.
+
     Narrow: no shuffle.  The sequence is handled as bytes (normalised bases are
     ASCII), so each cut is constant time even for a chromosome-length value.
     Output: keys..., start (0-based), seq.
     """
     _check(k, "record")
     n = F.length(seq_col)
-    nch = F.when(n >= k, F.ceil((n - k + 1) / chunk)).otherwise(F.lit(0))
+    least = k if shortest is None else shortest
+    nch = F.when(n >= least, F.ceil((n - least + 1) / chunk)).otherwise(F.lit(0))
     idx = F.when(nch > 0, F.sequence(F.lit(0).cast("long"), (nch - 1).cast("long"))).otherwise(
         F.array().cast("array<long>")
     )

@@ -100,7 +100,7 @@ def ambiguous_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmer_count_sweep(spark: SparkSession, data_dir: str, k_max: int = 12) -> DataFrame:
     # Cut once with the largest k so that every k's windows fit in a chunk.
-    chunked = record_chunks(current(spark, data_dir), ["record_id"], "bases", k_max)
+    chunked = record_chunks(current(spark, data_dir), ["record_id"], "bases", k_max, shortest=1)
     return analyses.sweep(chunked, range(1, k_max + 1), CHUNK)
 
 
@@ -129,7 +129,7 @@ def kmer_profile_similarity(spark: SparkSession, data_dir: str, k: int = 4) -> D
 
 def kmer_positions(spark: SparkSession, data_dir: str, queries: Sequence[str] = DEFAULT_QUERIES) -> DataFrame:
     longest = max(len(q) for q in queries)
-    chunked = record_chunks(current(spark, data_dir), ["record_id"], "bases", longest)
+    chunked = record_chunks(current(spark, data_dir), ["record_id"], "bases", longest, shortest=min(len(q) for q in queries))
     return analyses.positions_of(chunked, queries, CHUNK)
 
 
@@ -235,7 +235,9 @@ def organism_from_kmer_profile(spark: SparkSession, data_dir: str, k: int = 4, t
     from seqtally.operators import learn
 
     cur = current(spark, data_dir).where(F.col("seq").isNotNull())
-    occ = kmers.kmers(record_chunks(cur, ["record_id"], "bases", k), k, ["record_id"])
+    # Characters that stand for no base, white space included, are no gaps either.
+    plain = with_bases(cur.withColumn("seq", F.regexp_replace("seq", "[^ACGTNRYKMSWBDHVacgtnrykmswbdhv]", "")))
+    occ = kmers.kmers(record_chunks(plain, ["record_id"], "bases", k), k, ["record_id"])
     # Iterative training reads the features many times: keep them materialised.
     feats = learn.profiles(occ, k).persist()
     labels = cur.join(genome_files(spark, data_dir).select("file_id", "organism"), "file_id").where(

@@ -13,18 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqtally.functions.bases import strict_clean
 from seqtally.operators.layout import layout
 
-# Split tables up to this many rows are broadcast to the line numbering join;
-# one row per input split, so this covers about 12 TB of 128 MB splits
-# before the numbering falls back to a shuffled join.
-SPLIT_BROADCAST_ROWS = 100_000
-
 # Suffixes of codecs whose files cannot be split between tasks.
 UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 
@@ -57,11 +51,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "file",
         "split_start",
         F.monotonically_increasing_id().alias("row_id"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"),
     )
-    # Split sizes and the lines both read the scan; keeping the tagged lines
-    # on local disk reads (and decompresses) the input once.
-    tagged = tagged.persist(StorageLevel.DISK_ONLY)
     splits = tagged.groupBy("file", "split_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("rows")
     )
@@ -70,11 +61,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = splits.select(
         "file", "split_start", "first_row", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("lines_before")
     )
-    # Splits are at most one per file plus one per scan partition, both known
-    # from planning alone; within that bound the split table is broadcast and
-    # the lines are numbered without moving.
-    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= SPLIT_BROADCAST_ROWS:
-        splits = F.broadcast(splits)
     numbered = tagged.join(splits, ["file", "split_start"])
     return numbered.select(
         "file",

@@ -39,7 +39,8 @@ def start_file_counts(
         session = batch.sparkSession
         lines = number_lines(batch).select(key_of(F.col("file")).alias("file_id"), "line_no", "line")
         if path_exists(session, table):
-            done = session.read.parquet(table).select("file_id").distinct()
+            # A replayed batch must not take its own earlier output for finished work.
+            done = session.read.parquet(table).where(F.col("batch") != batch_id).select("file_id").distinct()
             lines = lines.join(done, "file_id", "left_anti")
         # Two landings of one file in the same batch share (file_id, line_no)
         # with identical lines, and the layout keeps one copy of each line.
