@@ -39,7 +39,7 @@ def seed_rows(df: DataFrame, key: str, text: str, window: int, bitmap: np.ndarra
     as many behind it, with 0 outside the text; `words` is the text's length.
     """
     chosen = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    schema = T.StructType([chosen.schema["key"], *T._parse_datatype_string("seed long, position int, words int, around binary").fields])
+    schema = T.StructType([chosen.schema["key"], *T._parse_datatype_string("seed long, position int, words int, around array<long>").fields])
     side = window - SPAN
 
     def found(batches):
@@ -66,7 +66,7 @@ def seed_rows(df: DataFrame, key: str, text: str, window: int, bitmap: np.ndarra
                                 pa.array(s.view(np.int64)),
                                 pa.array((a - starts[owner]).astype(np.int32)),
                                 pa.array((starts[owner + 1] - starts[owner]).astype(np.int32)),
-                                pa.array([x.tobytes() for x in around], pa.binary()),
+                                pa.array(list(around.view(np.int64)), pa.list_(pa.int64())),
                             ],
                             [f.name for f in schema],
                         )
@@ -100,24 +100,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     tests = tests.select(F.col("key").alias("item_id"), "seed", F.col("words").alias("item_words"), F.col("around").alias("item_around")).distinct()
     met = hits.select(F.col("key").alias("doc_id"), "seed", "position", "around").join(tests, "seed")
 
-    @F.pandas_udf("int")
-    def matched(mine, item, words):
-        import pandas as pd
-
-        if not len(mine):
-            return pd.Series([], dtype="int32")
-        a, b = (np.frombuffer(b"".join(x), dtype=np.uint64).reshape(len(x), -1) for x in (mine, item))
-        sums = np.cumsum(np.pad((a == b) & (b != 0), ((0, 0), (1, 0))), axis=1)
-        size = np.minimum(words.to_numpy(), window)
-        best = np.zeros(len(a), dtype=np.int32)
-        for n in np.unique(size):
-            row = size == n
-            best[row] = (sums[row, n:] - sums[row, :-n]).max(axis=1)
-        return pd.Series(np.where(best >= np.ceil(size * similarity - 1e-9), best, 0))
-
+    same = F.zip_with("around", "item_around", lambda a, b: F.when((a == b) & (b != 0), 1).otherwise(0))
+    size = F.least("item_words", F.lit(window))
+    ahead = F.sequence(F.lit(1), F.lit(2 * window - SPAN + 1) - F.col("size"))
+    counts = F.transform(ahead, lambda i: F.aggregate(F.slice("same", i, F.col("size")), F.lit(0), lambda s, v: s + v))
     return (
-        met.withColumn("matched", matched("around", "item_around", "item_words"))
-        .where("matched > 0")
+        met.withColumns({"same": same, "size": size})
+        .withColumn("matched", F.array_max(counts))
+        .where(F.col("matched") >= F.ceil(F.col("size") * similarity - 1e-9))
         .groupBy("doc_id", "item_id")
         .agg(F.min("position").alias("position"), F.max("matched").alias("matched"))
     )

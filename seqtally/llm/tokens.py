@@ -26,7 +26,7 @@ class WordEncoder:
     punctuation. Ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`.
     """
 
-    def __init__(self, path: str, cached_words: int = 1 << 19):
+    def __init__(self, path: str, cached_words: int = 1 << 18):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -77,7 +77,7 @@ class WordEncoder:
                 found[part] = self.young[part] = ids
         found.update(self._ids(unknown))
         self.young.update((part, found[part]) for part in unknown)
-        if len(self.young) > self.limit // 2:
+        if len(self.young) > self.limit:
             self.old, self.young = self.young, {}
         for word, (core, tail) in parts.items():
             self.words[word] = found[core] + found[tail]
