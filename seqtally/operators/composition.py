@@ -83,21 +83,20 @@ def ambiguous_runs(records: DataFrame, key: str = "record_id", chunk: int = CHUN
     """Every maximal run of N per record: key, start (1-based), length.
 
     Records are cut into bounded chunks; inside a chunk the text is split at
-    every N/base border and segment offsets come from a window per chunk.
-    Runs cut by a chunk border are then joined back with a gaps-and-islands
-    pass over the (narrow) run table.
+    every N/base border and each piece's offset is summed on the spot, so only
+    runs are shuffled.  Runs cut by a chunk border are then joined back with a
+    gaps-and-islands pass over them.
     """
-    pieces = record_chunks(records.where(F.col("bases").isNotNull()), [key], "bases", 1, chunk)
-    segs = pieces.select(
-        key,
-        "start",
-        F.posexplode(F.split("seq", "(?<=N)(?=[ACGT])|(?<=[ACGT])(?=N)")).alias("i", "s"),
-    )
-    w = Window.partitionBy(key, "start").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    segs = segs.withColumn("off", F.coalesce(F.sum(F.length("s")).over(w), F.lit(0)))
-    runs = segs.where(F.col("s").startswith("N")).select(
-        key, (F.col("start") + F.col("off")).alias("s0"), F.length("s").cast("long").alias("len")
+    chunked = record_chunks(records.where(F.col("bases").contains("N")), [key], "bases", 1, chunk).where(F.col("seq").contains("N"))
+    pieces = chunked.withColumn("pieces", F.split("seq", "(?<=N)(?=[ACGT])|(?<=[ACGT])(?=N)"))
+    offsets = F.aggregate(
+        "pieces", F.array(F.col("start")), lambda acc, s: F.concat(acc, F.array(F.element_at(acc, -1) + F.length(s)))
     )
+    placed = pieces.select(key, F.explode(F.filter(
+        F.zip_with("pieces", offsets, lambda s, at: F.struct(s.startswith("N").alias("gap"), at.alias("s0"), F.length(s).cast("long").alias("len"))),
+        lambda x: x["gap"],
+    )).alias("x"))
+    runs = placed.select(key, "x.s0", "x.len")
     w2 = Window.partitionBy(key).orderBy("s0")
     prev_end = F.lag(F.col("s0") + F.col("len")).over(w2)
     islands = runs.withColumn("new", F.when(prev_end == F.col("s0"), 0).otherwise(1))

@@ -14,6 +14,7 @@ from seqtally.functions.bases import normalize_bases
 from seqtally.operators import composition, kmers
 from seqtally.operators.layout import chunks, distinct_lines, layout
 from seqtally.sources import fasta
+from seqtally.sources.storage import shared_folder
 
 
 def fasta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +107,11 @@ def fasta_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return composition.fasta_file_summary(raw, distinct_lines(raw))
 
 
-def fasta_line_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (file_id, line_no, issue) found in the raw lines."""
-    return composition.fasta_line_issues(layout(fasta_lines(spark, data_dir)))
+def fasta_line_issues(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every (file_id, line_no, issue) found in the raw lines, written to ``table`` (a new shared folder unless given)."""
+    table = table or shared_folder(spark)
+    composition.fasta_line_issues(layout(fasta_lines(spark, data_dir))).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def drop_comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ overlapping chunks before any window is generated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from seqtally.functions.bases import canonical, reverse_complement, split_bases
 from seqtally.operators import analyses, composition, kmers, sketches
 from seqtally.operators.layout import CHUNK, record_chunks
-from seqtally.sources.records import current_records, distinct_versions, with_bases
+from seqtally.plans.tables import split_records
+from seqtally.sources.records import current_records, with_bases
+from seqtally.sources.storage import shared_folder, stored
 
 DEFAULT_QUERIES = ("GAATTC", "GGATCC", "ACGTTG")
 
@@ -29,8 +32,9 @@ def genome_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current records with their normalised ``bases``."""
-    return with_bases(current_records(seq_records(spark, data_dir)))
+    """Current records with their normalised ``bases``; headers and times stay unread."""
+    needed = seq_records(spark, data_dir).select("record_id", "file_id", "record_no", "seq", "loaded_at")
+    return with_bases(current_records(needed))
 
 
 def occurrences(spark: SparkSession, data_dir: str, k: int, keep: Sequence[str] = ("record_id", "file_id")) -> DataFrame:
@@ -163,12 +167,12 @@ def genome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined record versions with the first failing reason: record_id, reason."""
-    from seqtally.plans.tables import quarantine_reason
-
-    versions = distinct_versions(seq_records(spark, data_dir))
-    return versions.select("record_id", quarantine_reason("seq").alias("reason")).where(F.col("reason").isNotNull())
+def record_quarantine(spark: SparkSession, data_dir: str, clean: str | None = None, quarantined: str | None = None) -> DataFrame:
+    """Split the record versions into the tables ``clean`` and ``quarantined`` (new
+    shared folders unless given) and list the quarantined: record_id, reason."""
+    quarantined = quarantined or shared_folder(spark)
+    split_records(seq_records(spark, data_dir), clean or shared_folder(spark), quarantined)
+    return spark.read.parquet(quarantined).select("record_id", "reason")
 
 
 def approx_distinct_kmers(spark: SparkSession, data_dir: str, k: int = 21) -> DataFrame:
@@ -176,8 +180,15 @@ def approx_distinct_kmers(spark: SparkSession, data_dir: str, k: int = 21) -> Da
     return sketches.approx_distinct(occ, "file_id")
 
 
-def heavy_hitter_kmers(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    return sketches.heavy_hitters(occurrences(spark, data_dir, k, ()), support=0.0001, slack=0.00005)
+def heavy_hitter_kmers(spark: SparkSession, data_dir: str, k: int = 12, support: float = 0.0001) -> DataFrame:
+    """k-mers that make up at least ``support`` of all windows: kmer, est_count.
+
+    There are at most 4^k keys whatever the data, so an ordinary count stays
+    bounded.  The number of windows comes from the lengths of the N-free stretches.
+    """
+    windows = composition.window_accounting(current(spark, data_dir), k).agg(F.sum("kept")).first()[0] or 0
+    counts = kmers.count_non_canonical(occurrences(spark, data_dir, k, ()))
+    return counts.where(F.col("count") >= support * windows).select("kmer", F.col("count").alias("est_count"))
 
 
 def approx_kmer_counts(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
@@ -187,7 +198,7 @@ def approx_kmer_counts(spark: SparkSession, data_dir: str, k: int = 11) -> DataF
 
 def approx_file_similarity(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
     occ = occurrences(spark, data_dir, k, ["file_id"]).select("file_id", canonical("kmer").alias("kmer"))
-    return sketches.jaccard_pairs(sketches.bottom_sketch(occ, "file_id"))
+    return sketches.jaccard_pairs(sketches.set_sketches(occ, "file_id"), genome_files(spark, data_dir).count())
 
 
 def sampled_kmer_frequencies(spark: SparkSession, data_dir: str, k: int = 3, fraction: float = 0.1) -> DataFrame:
@@ -198,31 +209,23 @@ def min_distinct_k(spark: SparkSession, data_dir: str, k_max: int = 32, share: f
     """Per file, the smallest k whose windows are mostly distinct k-mers.
 
     k is tried upward; each round counts only files still unresolved, so the
-    work shrinks as files settle.  The loop runs on the driver over k, never
-    over data; each round returns one small row per file.
+    work shrinks as files settle.  The files themselves stay in tables; the
+    driver only learns whether any is left.
     """
-    cur = current(spark, data_dir).select("file_id", "bases").cache()
-    files = cur.where(F.col("bases").rlike("[ACGT]")).select("file_id").distinct()
-    found: dict = {}
-    pending = [r[0] for r in files.collect()]
+    cur = stored(current(spark, data_dir).where(F.col("bases").rlike("[ACGT]")).select("file_id", "bases"))
+    files = cur.select("file_id").distinct()
+    pending, settled = files, []
     for k in range(1, k_max + 1):
-        if not pending:
+        left = cur.join(pending, "file_id", "left_semi")
+        counts = kmers.count_non_canonical(kmers.kmers(record_chunks(left, ["file_id"], "bases", k), k, ["file_id"]), ["file_id"])
+        stats = stored(counts.groupBy("file_id").agg(F.sum("count").alias("windows"), F.count(F.lit(1)).alias("distinct")))
+        done = F.col("distinct") >= share * F.col("windows")
+        settled.append(stats.where(done).select("file_id", F.lit(k).alias("k")))
+        # A file without windows of this length has none of any greater length.
+        pending = stats.where(~done).select("file_id")
+        if pending.isEmpty():
             break
-        subset = cur.where(F.col("file_id").isin(pending))
-        occ = kmers.kmers(record_chunks(subset, ["file_id"], "bases", k), k, ["file_id"])
-        stats = (
-            kmers.count_non_canonical(occ, ["file_id"])
-            .groupBy("file_id")
-            .agg(F.sum("count").alias("w"), F.count(F.lit(1)).alias("d"))
-            .collect()
-        )
-        for row in stats:
-            if row["w"] > 0 and row["d"] >= share * row["w"]:
-                found[row["file_id"]] = k
-        pending = [f for f in pending if f not in found]
-    cur.unpersist()
-    rows = [(f, found.get(f)) for f in [r[0] for r in files.collect()]]
-    return spark.createDataFrame(rows, "file_id long, k int")
+    return files.join(reduce(DataFrame.unionByName, settled), "file_id", "left")
 
 
 def organism_from_kmer_profile(spark: SparkSession, data_dir: str, k: int = 4, test_modulus: int = 5) -> DataFrame:
@@ -239,7 +242,7 @@ def organism_from_kmer_profile(spark: SparkSession, data_dir: str, k: int = 4, t
     plain = with_bases(cur.withColumn("seq", F.regexp_replace("seq", "[^ACGTNRYKMSWBDHVacgtnrykmswbdhv]", "")))
     occ = kmers.kmers(record_chunks(plain, ["record_id"], "bases", k), k, ["record_id"])
     # Iterative training reads the features many times: keep them materialised.
-    feats = learn.profiles(occ, k).persist()
+    feats = stored(learn.profiles(occ, k))
     labels = cur.join(genome_files(spark, data_dir).select("file_id", "organism"), "file_id").where(
         F.col("organism").isNotNull()
     ).select("record_id", F.col("organism").alias("label"))
@@ -262,4 +265,4 @@ def record_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, clus
     from seqtally.operators import learn
 
     occ = occurrences(spark, data_dir, k, ["record_id"])
-    return learn.cluster(learn.profiles(occ, k).persist(), clusters)
+    return learn.cluster(stored(learn.profiles(occ, k)), clusters)

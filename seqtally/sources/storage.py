@@ -1,8 +1,11 @@
-"""Small helpers over the Hadoop file system API of the session."""
+"""Paths and intermediate tables on storage that the driver and all executors share."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -10,3 +13,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The path of a new folder, not yet made, under the cluster's `spark.checkpoint.dir`.
+
+    A local session without that setting gets a folder of its own; on a
+    cluster the setting is needed, as executors do not see each other's disks.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = "file://" + tempfile.mkdtemp(prefix="seqtally-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df, computed once, written as Parquet to the shared folder and read again.
+
+    Later reads take only the columns that they need and survive the loss of
+    any executor. The files stay for as long as the cluster keeps its
+    checkpoint folder, since the returned table reads them.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -169,3 +169,16 @@ def test_jaccard_estimates(ctx):
     for (a, b), est in got.items():
         exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert abs(est - exact) <= 0.05
+
+
+def test_smallest_distinct_k(ctx):
+    spark, d, cur = ctx
+    texts = {}
+    for f, b, _ in cur.values():
+        if any(c != "N" for c in b or ""):
+            texts.setdefault(f, []).append(b)
+    expected = {}
+    for f, seqs in texts.items():
+        found = ([w for b in seqs for w in windows(b, k)] for k in range(1, 33))
+        expected[f] = next((k for k, w in enumerate(found, 1) if w and len(set(w)) >= 0.8 * len(w)), None)
+    assert {r.file_id: r.k for r in RJ.min_distinct_k(spark, d).collect()} == expected
