@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqtally.llm import decontamination, packing, quality, sentence_spans, simhash
-from seqtally.llm.storage import stored
+from seqtally.sources.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqtally.llm.storage import stored
+from seqtally.sources.storage import stored
 from seqtally.llm.tokens import default_tokenizer, encoder
 
 END_ID = 1

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seqtally.sources.storage import stored
+
 #: Bytes counted together, as shares of the text.
 GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " \t", "\n", ".,;:", "!?", "'\"()-", "#$%&*+/<=>@[]\\^_`{|}~")
 IN_GROUP = np.array([[chr(b) in g for g in GROUPS] + [b > 127] for b in range(256)], dtype=np.float64)
@@ -181,8 +183,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     that are not held out. Null and empty texts get the score of an empty
     text, repeated rows equal scores, null labels are passed over, and other columns play no part.
     """
-    from seqtally.llm.storage import stored
-
     stats = stored(document_statistics(docs, doc_id, text))
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).where(~held_out(F.col("doc_id")))
     scores = quality_scores(stats, fit(stats.join(known, "doc_id")))

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqtally.sources.storage import stored
+
 
 class Graph:
     """A directed graph over unit vectors in which greedy steps lead towards any query.
@@ -112,8 +114,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_ro
     of another length than most are not allowed. Repeated rows count once, other columns play no
     part, and fewer than k candidates give fewer rows.
     """
-    from seqtally.llm.storage import stored
-
     def usable(df: DataFrame) -> DataFrame:
         x = F.col(embedding).cast("array<double>")
         wrong = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
