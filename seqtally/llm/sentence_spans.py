@@ -62,11 +62,17 @@ def without_repeated_passages(docs: DataFrame, least: int = 2, words: int = 15,
                     [f.name for f in schema],
                 )
 
-    spans = chosen.mapInArrow(hashed, schema)
+    # A passage that very many documents hold is dealt over up to 32 parts, so that no task gets all of it.
+    spans = chosen.mapInArrow(hashed, schema).withColumn("part", F.pmod(F.xxhash64("doc_id", "_text_hash", "first"), F.lit(32)).cast("int"))
     place = F.struct("doc_id", "_text_hash", "first")
-    repeated = spans.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where(~F.col("kept").eqNullSafe(F.col("last"))).select("run", "kept")
+    repeated = (
+        spans.groupBy("run")
+        .agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+        .where(~F.col("kept").eqNullSafe(F.col("last")))
+        .select("run", "kept", F.explode(F.expr("filter(sequence(0, 31), p -> getbit(parts, p) = 1)")).alias("part"))
+    )
     covered = (
-        spans.join(repeated, "run")
+        spans.join(repeated, ["run", "part"])
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"))
         .agg(F.collect_set(F.struct("first", "sentences")).alias("_covered"))

@@ -190,3 +190,10 @@ def test_licence_notices_are_named_and_confirmed(spark):
     rows = licences.licence_notices(documents(spark, [*texts, None, "", texts[3]])).orderBy("doc_id").collect()
     assert [(r.doc_id, r.family, r.confirmed) for r in rows] == [(3, "MIT", True), (5, "Apache", True), (7, "GPL", True), (62, "MIT", True)]
     assert licences.licence_notices(documents(spark, [])).count() == 0
+
+
+def test_passage_in_many_documents_stays_once(spark):
+    passage = "The same notice stands under every page of this site. Nobody has ever read it to its very end. "
+    docs = spark.createDataFrame([(i, f"{passage}Page {i} ends here.") for i in range(300)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in sentence_spans.without_repeated_passages(docs).collect()}
+    assert texts == {i: (passage if i == 0 else "") + f"Page {i} ends here." for i in range(300)}
