@@ -39,12 +39,19 @@ NOTICES = [
 UNKNOWN = "unknown"
 
 
+def once(value: Column, use) -> Column:
+    """use(value), with the value computed once however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def word_ngrams(text: Column) -> Column:
     """All runs of two and three words, without case, punctuation and figures."""
-    words = F.filter(F.split(F.lower(text), "[^a-z]+"), lambda w: w != "")
-    second, third = F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.slice(words, 3, F.greatest(F.size(words), F.lit(1)))
-    two = F.zip_with(words, second, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.filter(F.concat(two, F.zip_with(two, third, lambda a, b: F.concat(a, F.lit(" "), b))), lambda g: g.isNotNull())
+    def runs(words: Column, size: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+        joined = F.transform(starts, lambda i: F.concat_ws(" ", *(F.get(words, i + j) for j in range(size))))
+        return F.when(F.size(words) >= size, joined).otherwise(F.array().cast("array<string>"))
+
+    return once(F.split(F.trim(F.regexp_replace(F.lower(text), "[^a-z]+", " ")), " "), lambda words: F.concat(runs(words, 2), runs(words, 3)))
 
 
 def log_sum(values: str, temperature: float) -> Column:
