@@ -1,16 +1,22 @@
-"""Removal of passages that documents share, by runs of consecutive sentences."""
+"""Removal of passages that documents share, by runs of consecutive sentences and parts of long ones."""
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seqtally.llm.words import BASE, mixed
+
 #: A sentence ends at a full stop, question or exclamation mark before white space, or at a line's end.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n+|$)\s*")
+WORD = re.compile(r"\s*\S+\s*")
+#: Sentences of so many words are split, each part beginning where a word pair's hash is the least of this many on both sides.
+LONG, REACH = 40, 16
 
 
 def sentences(text: str) -> list[str]:
@@ -18,8 +24,45 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
+def units(text: str) -> tuple[list[str], list[int]]:
+    """The text in sentences and parts of long ones, and for each the number of its sentence.
+
+    Where a long sentence is cut depends only on the words around that place, so
+    that equal passages are cut alike whatever stands before and behind them.
+    """
+    whole = sentences(text)
+    split = {i: plain for i, s in enumerate(whole) if len(s) >= 2 * LONG - 1 and len(plain := s.lower().split()) >= LONG}
+    if not split:
+        return whole, list(range(len(whole)))
+    hashes, begins = [0] * REACH, {}
+    for i, plain in split.items():
+        begins[i] = len(hashes)
+        hashes += [zlib.crc32(w.encode("utf-8", "surrogatepass")) + 1 for w in plain]
+        hashes += [0] * REACH
+    words = np.array(hashes, dtype=np.uint64)
+    pairs = np.where(words > 0, mixed(words * np.uint64(BASE) + np.append(words[1:], np.uint64(0))), np.iinfo(np.uint64).max)
+    pairs[list(begins.values())] = np.iinfo(np.uint64).max
+    # least[i] becomes the least of the REACH pairs from i on; REACH is a power of two.
+    least = pairs
+    for k in range(REACH.bit_length() - 1):
+        least = np.minimum(least[:-(1 << k)], least[1 << k:])
+    inner = pairs[REACH:-REACH]
+    cuts = np.flatnonzero((inner < least[:len(inner)]) & (inner <= least[REACH + 1:])) + REACH
+    pieces, owners = [], []
+    for i, s in enumerate(whole):
+        new = [s]
+        if i in split:
+            found = WORD.findall(s)
+            low, high = np.searchsorted(cuts, [begins[i], begins[i] + len(found)])
+            at = [0, *(cuts[low:high] - begins[i]).tolist(), len(found)]
+            new = ["".join(found[x:y]) for x, y in zip(at, at[1:])]
+        pieces += new
+        owners += [i] * len(new)
+    return pieces, owners
+
+
 def runs(pieces: list[str], least: int, words: int) -> list[tuple[int, int, int]]:
-    """(hash, first sentence, sentences) of the shortest runs that begin or end at each sentence and have enough of both."""
+    """(hash, first piece, pieces) of the shortest runs that begin or end at each piece and have enough pieces and words."""
     import xxhash
 
     plain = [" ".join(p.lower().split()) for p in pieces]
@@ -33,15 +76,17 @@ def runs(pieces: list[str], least: int, words: int) -> list[tuple[int, int, int]
     return [(xxhash.xxh64_intdigest(b"".join(hashes[i:stop])) - (1 << 63), filled[i], filled[stop - 1] - filled[i] + 1) for i, stop in sorted(found)]
 
 
-def without_repeated_passages(docs: DataFrame, least: int = 2, words: int = 15, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_passages(docs: DataFrame, least: int = 1, words: int = 15, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with every repeated passage left only where it stands first, and `removed_sentences`.
 
-    Runs of consecutive sentences, the shortest of at least `least` sentences
-    and `words` words that begin or end at each sentence, are hashed and compared
-    across all documents without regard to case and white space. Where a run
-    stood before (in a smaller doc_id, or earlier in the same document), its
-    sentences go. Null texts stay null; a text may become empty. Rows with
-    equal id and text are one document and keep the same text. All columns
+    Sentences, and parts of long ones, are the pieces of a text. Runs of
+    consecutive pieces, the shortest of at least `least` pieces and `words`
+    words that begin or end at each piece, are hashed and compared across all
+    documents without regard to case and white space. One sentence of enough
+    words is a run by itself. Where a run stood before (in a smaller doc_id, or
+    earlier in the same document), its pieces go. `removed_sentences` counts the
+    sentences that lost any. Null texts stay null; a text may become empty. Rows
+    with equal id and text are one document and keep the same text. All columns
     stay; a column of the name `removed_sentences` is replaced.
     """
     keyed = docs.drop("removed_sentences").withColumn("_text_hash", F.xxhash64(text))
@@ -54,7 +99,7 @@ def without_repeated_passages(docs: DataFrame, least: int = 2, words: int = 15,
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                found = [runs(sentences(t), least, words) if t else [] for t in part.column(2).to_pylist()]
+                found = [runs(units(t)[0], least, words) if t else [] for t in part.column(2).to_pylist()]
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 flat = np.array([r for f in found for r in f], dtype=np.int64).reshape(-1, 3)
                 yield pa.record_batch(
@@ -87,9 +132,9 @@ def without_repeated_passages(docs: DataFrame, least: int = 2, words: int = 15,
             if t is None or cover is None:
                 out.append((t, 0))
                 continue
-            pieces = sentences(t)
+            pieces, owners = units(t)
             gone = {i for c in cover for i in range(c["first"], c["first"] + c["sentences"])}
-            out.append(("".join(p for i, p in enumerate(pieces) if i not in gone), len(gone)))
+            out.append(("".join(p for i, p in enumerate(pieces) if i not in gone), len({owners[i] for i in gone})))
         return pd.DataFrame(out, columns=["text", "removed"])
 
     joined = keyed.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")

@@ -197,3 +197,18 @@ def test_passage_in_many_documents_stays_once(spark):
     docs = spark.createDataFrame([(i, f"{passage}Page {i} ends here.") for i in range(300)], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in sentence_spans.without_repeated_passages(docs).collect()}
     assert texts == {i: (passage if i == 0 else "") + f"Page {i} ends here." for i in range(300)}
+
+
+def test_single_long_sentences_are_passages_too(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    alone, endless = text(15).capitalize() + ". ", text(120)
+    texts = [f"One before. {alone}One after.", f"Two before. {alone}Two after.", endless, f"Line before\n{endless}\nLine after", f"{text(40)} {endless} {text(40)}"]
+    rows = {r.doc_id: r for r in sentence_spans.without_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "Two before. Two after.", endless, "Line before\nLine after"]
+    assert [rows[i].removed_sentences for i in range(5)] == [0, 1, 0, 1, 1]
+    # Inside a longer sentence, only the words up to the first cut and behind the last one may stay.
+    kept = rows[4].text.split()
+    assert kept[:40] == texts[4].split()[:40] and kept[-40:] == texts[4].split()[-40:] and len(kept) < 80 + 70
+    for t in [*odd_texts(), *texts]:
+        assert "".join(sentence_spans.units(t or "")[0]) == (t or "")
