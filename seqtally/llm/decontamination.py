@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +20,41 @@ SPAN = 8
 FILTER_BITS = 25
 
 
-def seeds(hashes: np.ndarray, owners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each mask: the places where it fits into one text, and the hashes of the words it keeps."""
-    out, fits = [], len(hashes) - SPAN + 1
+def short_masks(size: int, similarity: float) -> list[str]:
+    """Masks over a whole item of `size` words, one of which fits whichever words were replaced.
+
+    The replaced words lie in at most as many groups of words as there are of
+    them, and each mask keeps some of the groups. Under SPAN words, none may be replaced.
+    """
+    replaced = size - ceil(size * similarity - 1e-9) if size >= SPAN else 0
+    groups = min(size, replaced + 2)
+    return ["".join("01"[i * groups // size in kept] for i in range(size)) for kept in combinations(range(groups), groups - replaced)]
+
+
+def seeds(hashes: np.ndarray, owners: np.ndarray, mask: str, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a mask fits into one text, and the hashes of the words it keeps."""
+    fits = len(hashes) - len(mask) + 1
     if fits <= 0:
-        return [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))] * len(MASKS)
-    at = np.flatnonzero(owners[:fits] == owners[SPAN - 1:])
-    for k, mask in enumerate(MASKS):
-        total = np.full(len(at), k + 1, dtype=np.uint64)
-        for i, kept in enumerate(mask):
-            if kept == "1":
-                total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + i])
-        out.append((at, total))
-    return out
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    at = np.flatnonzero(owners[:fits] == owners[len(mask) - 1:])
+    total = np.full(len(at), salt, dtype=np.uint64)
+    for i, kept in enumerate(mask):
+        if kept == "1":
+            total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + i])
+    return at, total
 
 
-def seed_rows(df: DataFrame, key: str, text: str, window: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """One row (key, seed, position, around) for each seed, or for those that may be in the bitmap.
+def seed_rows(df: DataFrame, key: str, text: str, window: int, similarity: float, sizes: list[int], bitmap: np.ndarray | None = None) -> DataFrame:
+    """One row (key, seed, position, around) for each seed of an item, or for those of a document that may be in the bitmap.
 
+    `sizes` are the lengths under `window` that items may have; those items have seeds over all their words.
     `around` holds the word hashes from window - SPAN words before the seed to
     as many behind it, with 0 outside the text; `words` is the text's length.
     """
     chosen = df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     schema = T.StructType([chosen.schema["key"], *T._parse_datatype_string("seed long, position int, words int, around array<long>").fields])
     side = window - SPAN
+    masks = [(0, mask, k) for k, mask in enumerate(MASKS, 1)] + [(n, mask, 1000 * n + k) for n in sizes for k, mask in enumerate(short_masks(n, similarity))]
 
     def found(batches):
         import pyarrow as pa
@@ -49,11 +63,20 @@ def seed_rows(df: DataFrame, key: str, text: str, window: int, bitmap: np.ndarra
             for first, texts in slices(batch.column(1).to_pylist()):
                 hashes, owners = word_hashes(texts)
                 starts = np.searchsorted(owners, np.arange(len(texts) + 1))
-                for at, seed in seeds(hashes, owners):
-                    if bitmap is not None:
+                for size, mask, salt in masks:
+                    at, seed = seeds(hashes, owners, mask, salt)
+                    if bitmap is None:
+                        lengths = np.diff(starts)[owners[at]]
+                        own = lengths == size if size else lengths >= window
+                        at, seed = at[own], seed[own]
+                    else:
                         slot = (seed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         hit = (bitmap[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
                         at, seed = at[hit], seed[hit]
+                        if "0" not in mask:
+                            # Further copies in the same text say no more than the first.
+                            once = np.sort(np.unique(np.stack([owners[at].astype(np.uint64), seed]), axis=1, return_index=True)[1])
+                            at, seed = at[once], seed[once]
                     for low in range(0, len(at), 1 << 14):
                         a, s = at[low:low + (1 << 14)], seed[low:low + (1 << 14)]
                         owner = owners[a]
@@ -88,15 +111,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """(doc_id, item_id, position, matched): documents that hold part of a benchmark item.
 
     A document holds an item if `window` consecutive words of both, side by
-    side, are the same in at least `similarity` of the places (items of fewer
-    words: all of their words). Case and punctuation don't count. `position` is
+    side, are the same in at least `similarity` of the places. Of items of fewer
+    words, all words are compared, and under 8 words all must be the same. Case and punctuation don't count. `position` is
     the word of the document at which the first such hit was seen and
-    `matched` the most equal words in a window. Items of fewer than 8 words say
-    too little to tell a leak from chance and match nothing, as do null and
-    empty texts. Repeated rows give one result; other columns play no part.
+    `matched` the most equal words in a window. Null and empty texts match
+    nothing. Repeated rows give one result; other columns play no part.
     """
-    tests = seed_rows(benchmark, item_id, item_text, window)
-    hits = seed_rows(docs, doc_id, text, window, seed_filter(tests))
+    tests = seed_rows(benchmark, item_id, item_text, window, similarity, list(range(1, window)))
+    sizes = sorted(r.words for r in tests.where(F.col("words") < window).select("words").distinct().collect())
+    hits = seed_rows(docs, doc_id, text, window, similarity, sizes, seed_filter(tests))
     tests = tests.select(F.col("key").alias("item_id"), "seed", F.col("words").alias("item_words"), F.col("around").alias("item_around")).distinct()
     met = hits.select(F.col("key").alias("doc_id"), "seed", "position", "around").join(tests, "seed")
 

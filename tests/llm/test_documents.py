@@ -141,9 +141,9 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     docs = documents(spark, [d and " ".join(d).upper() for d in docs])
     tests = spark.createDataFrame([*((i, ", ".join(t)) for i, t in enumerate(items)), (8, None), (9, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, tests).collect()}
-    assert found == {(1, 0), (2, 1), (3, 2)}
+    assert found == {(1, 0), (2, 1), (3, 2), (4, 3)}
     kept = decontamination.without_benchmark(docs, tests)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4, 5, 6, 7}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 5, 6, 7}
     assert decontamination.benchmark_overlaps(docs, tests.limit(0)).count() == 0
     assert decontamination.benchmark_overlaps(docs.limit(0), tests).count() == 0
 
@@ -212,3 +212,22 @@ def test_single_long_sentences_are_passages_too(spark):
     assert kept[:40] == texts[4].split()[:40] and kept[-40:] == texts[4].split()[-40:] and len(kept) < 80 + 70
     for t in [*odd_texts(), *texts]:
         assert "".join(sentence_spans.units(t or "")[0]) == (t or "")
+
+
+def test_short_items_are_found_whichever_words_were_replaced(spark):
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    items = [[word() for _ in range(n)] for n in range(1, 13)]
+    docs, expected = [], set()
+    for item_id, item in enumerate(items):
+        n = len(item)
+        allowed = {8: 1, 9: 1, 10: 2, 11: 2, 12: 2}.get(n, 0)
+        for a in range(n):
+            for b in range(a, n):
+                changed = {a, b} if allowed == 2 else {a} if allowed else set()
+                expected.add((len(docs), item_id))
+                docs.append(" ".join([word(), *(word() if i in changed else w for i, w in enumerate(item)), word()]))
+        if n > 1:
+            docs.append(" ".join(word() if i <= allowed else w for i, w in enumerate(item)))
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(documents(spark, docs), tests).collect()} == expected
