@@ -81,6 +81,27 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str, text: str, so
     return chosen.mapInArrow(encode, schema)
 
 
+def interleaved(rest: DataFrame, even: bool, slots: int = 1024) -> DataFrame:
+    """rest with `at`, its place in one queue that all its sources share.
+
+    Each stretch of the queue holds the same part of every source or, if `even`,
+    as many tokens of each that has not run out. A source's documents keep their
+    order; a fraction by its name keeps short sources from all standing in front.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    fraction = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(1 << 20)) / (1 << 20)
+    reached = F.col("base") + F.col("before") + fraction * F.col("doc_tokens")
+    keyed = rest.withColumn("reached", reached if even else reached / F.col("source_tokens"))
+    edges = keyed.agg(F.percentile_approx("reached", [i / slots for i in range(1, slots)], 10 * slots)).first()[0] or []
+    keyed = Bucketizer(splits=[-float("inf"), *sorted(set(edges)), float("inf")], inputCol="reached", outputCol="slot").transform(keyed)
+    ahead = lambda w: F.coalesce(F.sum("doc_tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each slot, so this window stays small whatever the corpus.
+    firsts = keyed.groupBy("slot").agg(F.sum("doc_tokens").alias("doc_tokens")).select("slot", ahead(Window.partitionBy(F.lit(0)).orderBy("slot")).alias("first"))
+    within = ahead(Window.partitionBy("slot").orderBy("reached", "source", "block", "before"))
+    return keyed.withColumn("within", within).join(F.broadcast(firsts), "slot").withColumn("at", F.col("first") + F.col("within"))
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str | None = None,
@@ -97,7 +118,8 @@ def pack(
     `shares` gives each source's part of a sequence (others share equally what
     is left); without it, sources keep the parts that they have of all tokens.
     A source that runs out leaves its room to the others. The `queues` largest
-    sources have a queue each and the rest one together. Every document ends
+    sources and those in `shares` have a queue each; the rest are interleaved in
+    one, so that they keep their parts too. Every document ends
     in id 1. Only the last sequence is not full.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids
@@ -107,28 +129,35 @@ def pack(
     """
     encoded = stored(encode_documents(docs, tokenizer or default_tokenizer(), doc_id, text, source))
     blocks = encoded.groupBy("source", "block").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "source").limit(queues).collect()
-    every = blocks.agg(F.sum("tokens")).first()[0] or 0
+    sources = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    largest = sources.orderBy(F.desc("tokens"), "source").limit(queues).collect()
+    if shares:
+        known = {r.source for r in largest}
+        named = F.col("source").isin([n for n in shares if n is not None])
+        largest += [r for r in sources.where(named | F.col("source").isNull() if None in shares else named).collect() if r.source not in known]
+    every, count = sources.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count("*")).first()
     names = [r.source for r in largest]
     totals = [r.tokens for r in largest] + [every - sum(r.tokens for r in largest)]
     if shares:
-        open_names = [n for n in [*names, ...] if n not in shares]
-        left = max(0.0, 1 - sum(shares.get(n, 0) for n in names)) / len(open_names)
-        parts = [shares.get(n, left) for n in names] + [left]
+        left = max(0.0, 1 - sum(shares.get(n, 0) for n in names)) / max(1, count - sum(n in shares for n in names))
+        parts = [shares.get(n, left) for n in names] + [left * (count - len(names))]
     else:
         parts = [t / max(1, every) for t in totals]
     rounds = Rounds(totals, parts, length, unit)
 
-    number = F.lit(len(names))
-    for k, name in enumerate(names):
-        number = F.when(F.col("source").eqNullSafe(F.lit(name)), k).otherwise(number)
-    order = Window.partitionBy("queue").orderBy("block", "source").rowsBetween(Window.unboundedPreceding, -1)
-    bases = blocks.withColumn("queue", number).select(
-        F.col("source").alias("of_source"), F.col("block").alias("of_block"), "queue", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("base")
-    )
-    placed = encoded.join(bases, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block"))).select(
-        "doc_id", "queue", (F.col("base") + F.col("before")).alias("at"), "doc_tokens", "ids"
+    place = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("source")).cast("int")
+    number = F.when(F.col("source").isNull(), names.index(None) if None in names else len(names)).when(place > 0, place - 1).otherwise(len(names))
+    of_source = Window.partitionBy("source")
+    bases = blocks.select(
+        F.col("source").alias("of_source"), F.col("block").alias("of_block"), number.alias("queue"), F.sum("tokens").over(of_source).alias("source_tokens"),
+        F.coalesce(F.sum("tokens").over(of_source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"),
     )
+    joined = encoded.join(bases, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
+    columns = ["doc_id", "queue", "at", "doc_tokens", "ids"]
+    placed = joined.withColumn("at", F.col("base") + F.col("before")).select(columns)
+    if totals[-1]:
+        shared = F.col("queue") == len(names)
+        placed = placed.where(~shared).unionByName(interleaved(joined.where(shared), bool(shares)).select(columns))
     schema = T.StructType([placed.schema["doc_id"], *T._parse_datatype_string("start long, length long, doc_tokens long, sequence_id long, offset long, ids binary").fields])
 
     def cut(batches):

@@ -231,3 +231,20 @@ def test_short_items_are_found_whichever_words_were_replaced(spark):
             docs.append(" ".join(word() if i <= allowed else w for i, w in enumerate(item)))
     tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(documents(spark, docs), tests).collect()} == expected
+
+
+@pytest.mark.parametrize("shares", [None, {"s39": 0.5}])
+def test_sources_without_a_queue_of_their_own_keep_their_parts(spark, shares):
+    rng = random.Random(8)
+    rows = [(100 * s + i, words(rng, 40), f"s{s:02}" if s else None) for s in range(40) for i in range(20 if s < 39 else 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    pieces = packing.pack(docs, length=1024, unit=64, shares=shares, queues=2).collect()
+    tokens = np.zeros((max(p.sequence_id for p in pieces) + 1, 40))
+    for p in pieces:
+        tokens[p.sequence_id, p.doc_id // 100] += p.length
+    assert tokens.sum() == sum(p.doc_tokens for p in pieces if p.start == 0) and (tokens[:-1].sum(1) == 1024).all()
+    if shares:
+        assert abs(tokens[0, 39] - 512) <= 64 * 2
+    else:
+        half = tokens[:len(tokens) // 2].sum(0) / tokens.sum(0)
+        assert 0.3 < half.min() and half.max() < 0.7
