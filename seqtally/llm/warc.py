@@ -98,18 +98,108 @@ class Archive(InputPartition):
     path: str
 
 
-def members(stream):
-    """(decompressor of what follows, function that goes to the next member) for each gzip member."""
-    while fixed := stream.read(12):
-        start = stream.tell() - 12
-        if fixed[:4] != b"\x1f\x8b\x08\x04":
-            raise ValueError("records need gzip members that state their length (extra field sl)")
-        extra = stream.read(int.from_bytes(fixed[10:], "little"))
-        at = 0
-        while extra[at:at + 2] != b"sl":
-            at += 4 + int.from_bytes(extra[at + 2:at + 4], "little")
-        yield zlib.decompressobj(-15)
-        stream.seek(start + int.from_bytes(extra[at + 4:at + 8], "little"))
+class Content:
+    """The bytes of an archive, plain or inflated, taken in bounded chunks.
+
+    Gzip members may hold one record, several or a part of one. Where a member
+    states its length (extra field sl) and holds one record, `next_record`
+    jumps over what is left of it.
+    """
+
+    FIRST, MOST = 1 << 12, 1 << 18
+
+    def __init__(self, stream):
+        self.stream, self.data, self.inflate, self.after, self.step = stream, b"", None, None, self.FIRST
+        self.raw = stream.read(self.step)
+        self.packed = self.raw[:2] == b"\x1f\x8b"
+
+    def more(self) -> bool:
+        """Adds a chunk to `data`; False at the end of the archive."""
+        while True:
+            if not self.raw:
+                self.raw = self.stream.read(self.step)
+                self.step = min(2 * self.step, self.MOST)
+            if not self.packed:
+                self.data, new, self.raw = self.data + self.raw, self.raw, b""
+                return bool(new)
+            if self.inflate is None:
+                # Zeros may fill up the space behind the last member.
+                self.raw = self.raw.lstrip(b"\0")
+                if not self.raw:
+                    self.raw = self.stream.read(self.step)
+                    if not self.raw:
+                        return False
+                    continue
+                self.begin()
+            if not self.raw:
+                raise EOFError("the archive ends inside a gzip member")
+            new = self.inflate.decompress(self.raw, self.step)
+            self.raw = self.inflate.unconsumed_tail
+            if self.inflate.eof:
+                self.raw, self.inflate, self.after = self.inflate.unused_data, None, None
+            if new:
+                self.data += new
+                return True
+
+    def begin(self):
+        """Starts a member, and notes where the next one begins if it says so."""
+        start = self.stream.tell() - len(self.raw)
+        while len(self.raw) < 12 and (new := self.stream.read(self.FIRST)):
+            self.raw += new
+        self.inflate, self.after = zlib.decompressobj(31), None
+        if len(self.raw) >= 12 and self.raw[3] & 4:
+            size = int.from_bytes(self.raw[10:12], "little")
+            while len(self.raw) < 12 + size and (new := self.stream.read(self.FIRST)):
+                self.raw += new
+            extra, at = self.raw[12:12 + size], 0
+            while at + 4 <= len(extra):
+                length = int.from_bytes(extra[at + 2:at + 4], "little")
+                if extra[at:at + 2] == b"sl" and length == 8:
+                    self.after = start + int.from_bytes(extra[at + 4:at + 8], "little")
+                at += 4 + length
+
+    def head(self) -> bytes | None:
+        """The next record's header lines, or None at the end."""
+        self.data = self.data.lstrip(b"\r\n")
+        while not self.data:
+            if not self.more():
+                return None
+            self.data = self.data.lstrip(b"\r\n")
+        while (end := self.data.find(b"\r\n\r\n")) < 0:
+            if not self.more():
+                raise EOFError("the archive ends inside a record's headers")
+        head, self.data = self.data[:end], self.data[end + 4:]
+        return head
+
+    def take(self, size: int) -> bytes:
+        """The next `size` bytes."""
+        parts, held = [], 0
+        while held + len(self.data) < size:
+            held += len(self.data)
+            parts.append(self.data)
+            self.data = b""
+            if not self.more():
+                raise EOFError("the archive ends inside a record")
+        parts.append(self.data[:size - held])
+        self.data = self.data[size - held:]
+        return b"".join(parts)
+
+    def next_record(self, left: int):
+        """Goes on behind the `left` bytes that remain of a record's block."""
+        if self.after:
+            self.stream.seek(self.after)
+            self.data, self.raw, self.inflate, self.after, self.step = b"", b"", None, None, self.FIRST
+            return
+        if not self.packed and left > len(self.data) + len(self.raw):
+            self.stream.seek(self.stream.tell() + left - len(self.data) - len(self.raw))
+            self.data, self.raw, self.step = b"", b"", self.FIRST
+            return
+        while left > len(self.data):
+            left -= len(self.data)
+            self.data = b""
+            if not self.more():
+                raise EOFError("the archive ends inside a record")
+        self.data = self.data[left:]
 
 
 class WarcReader(DataSourceReader):
@@ -134,31 +224,42 @@ class WarcReader(DataSourceReader):
         found = fs.get_file_info(pafs.FileSelector(folder))
         lists = [f.path for f in found if f.base_name.startswith("_manifest-")]
         names = {n for p in lists for n in fs.open_input_stream(p).read().decode().split()}
-        return [Archive(f.path) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith(".warc.gz") and (not lists or f.base_name in names)]
+        return [Archive(f.path) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith((".warc.gz", ".warc")) and (not lists or f.base_name in names)]
 
     def read(self, partition):
         if not isinstance(partition, Archive):
             return
         fs, _ = filesystem(self.path)
         with fs.open_input_file(partition.path) as stream:
-            for inflate in members(stream):
-                data = b""
-                while (end := data.find(b"\r\n\r\n")) < 0:
-                    data += inflate.decompress(inflate.unconsumed_tail or stream.read(4096), 4096)
-                head = {k.strip().lower(): v.strip().decode() for k, _, v in (x.partition(b":") for x in data[:end].split(b"\r\n")[1:])}
+            content = Content(stream)
+            while (lines := content.head()) is not None:
+                head = {k.strip().lower(): v.strip().decode("utf-8", "replace") for k, _, v in (x.partition(b":") for x in lines.split(b"\r\n")[1:])}
                 row = {name: head.get(key) for name, key in HEADERS.items()}
+                left = int(head[b"content-length"])
                 if any(row[name] not in values for name, values in self.wanted.items()):
+                    content.next_record(left)
                     continue
-                block, size = data[end + 4:], int(head[b"content-length"])
-                while len(block) < size if self.payloads else b"\r\n\r\n" not in block:
-                    block += inflate.decompress(inflate.unconsumed_tail or stream.read(1 << 16), 1 << 20)
-                http, _, payload = block[:size].partition(b"\r\n\r\n")
-                length = next((int(x.partition(b":")[2]) for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")), None)
-                yield (*row.values(), length, payload if self.payloads and row["record_type"] != "revisit" else None)
+                http, length = b"", None
+                if head.get(b"content-type", "").lower().startswith("application/http"):
+                    # The block's own headers end at an empty line, or with the block.
+                    while b"\r\n\r\n" not in http and left:
+                        if not content.data and not content.more():
+                            raise EOFError("the archive ends inside a record")
+                        new = content.take(min(left, len(content.data)))
+                        http, left = http + new, left - len(new)
+                    http, _, begun = http.partition(b"\r\n\r\n")
+                    length = next((int(v) for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if k.strip().lower() == b"content-length" and v.strip().isdigit()), None)
+                else:
+                    begun, length = b"", left
+                payload = None
+                if self.payloads and row["record_type"] != "revisit":
+                    payload, left = begun + content.take(left), 0
+                yield (*row.values(), length, payload)
+                content.next_record(left)
 
 
 class WarcSource(DataSource):
-    """`spark.read.format("warc")`; with option payloads=false, payloads stay compressed and are null."""
+    """`spark.read.format("warc")` for .warc.gz and .warc files; with option payloads=false, payloads are passed over and null."""
 
     @classmethod
     def name(cls):

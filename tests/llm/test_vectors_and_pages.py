@@ -53,3 +53,24 @@ def test_archives_give_back_pages_and_skip_unwanted_records(spark):
     archives = [f.path for f in fs.get_file_info(FileSelector(folder)) if f.path.endswith(".gz")]
     text = b"".join(gzip.decompress(fs.open_input_file(p).read()) for p in archives)
     assert text.count(b"WARC/1.1\r\n") == 7
+
+
+def test_archives_of_other_writers_are_read(spark):
+    def record(i, kind, content_type, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    noise = np.random.default_rng(2).bytes(300000)
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 300000\r\n\r\n" + noise
+    records = [record(0, "warcinfo", "application/warc-fields", b"software: made up\r\n"), record(1, "response", "application/http; msgtype=response", http), record(2, "resource", "text/plain", b"a\r\n\r\nb"), record(3, "response", "application/http", b"HTTP/1.1 204 None\r\n\r\n")]
+    expected = [("<urn:0>", 19, b"software: made up\r\n"), ("<urn:1>", 300000, noise), ("<urn:2>", 6, b"a\r\n\r\nb"), ("<urn:3>", None, b"")]
+    for name, data in [("a.warc.gz", b"".join(map(gzip.compress, records))), ("b.warc.gz", gzip.compress(b"".join(records))), ("c.warc", b"".join(records))]:
+        path = shared_folder(spark)
+        fs, folder = warc.filesystem(path)
+        fs.create_dir(folder)
+        with fs.open_output_stream(f"{folder}/{name}", compression=None) as out:
+            out.write(data)
+        rows = warc.read_archives(spark, path).collect()
+        assert [(r.record_id, r.payload_bytes, r.payload and bytes(r.payload) or r.payload) for r in rows] == expected
+        rows = warc.read_archives(spark, path, payloads=False).where("record_type = 'response'").collect()
+        assert [(r.record_id, r.payload_bytes, r.payload) for r in rows] == [("<urn:1>", 300000, None), ("<urn:3>", None, None)]
