@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Customary notices by family, as authors put them into files and pages.
@@ -71,6 +71,21 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return parts.where(F.length(F.trim("text")) > 0)
 
 
+def passages(docs: DataFrame, doc_id: str, text: str, vocabulary: list[str]) -> DataFrame:
+    """Blocks of lines without a blank one between them, and each of their lines, where the block holds any of the n-grams.
+
+    `paragraph` is the number of the (first) line, `block` tells blocks apart and `whole` blocks of several lines from lines.
+    """
+    # Each line carries its number through the split into blocks; n-grams leave figures out.
+    numbered = F.array_join(F.transform(F.split(F.col(text), "\n"), lambda line, i: F.concat(i.cast("string"), F.lit(":"), line)), "\n")
+    blocks = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.split(numbered, r"(?:^|\n)[0-9]+:[^\S\n]*(?=\n|$)")).alias("lines"))
+    blocks = blocks.where(F.exists(word_ngrams(F.col("lines")), lambda g: g.isin(vocabulary)))
+    lines = F.split(F.ltrim(F.regexp_replace("lines", "^\n", "")), "\n")
+    units = F.when(F.size(lines) > 1, F.concat(F.array(F.array_join(lines, " ")), lines)).otherwise(lines)
+    found = blocks.select("doc_id", F.xxhash64("lines").alias("block"), F.size(lines).alias("size"), F.posexplode(units).alias("at", "text"))
+    return found.select("doc_id", "block", F.regexp_extract("text", "^([0-9]+):", 1).cast("int").alias("paragraph"), ((F.col("size") > 1) & (F.col("at") == 0)).alias("whole"), "text")
+
+
 def train(background: DataFrame, common: float = 0.01):
     """(features, intercepts, temperature) from the notices and a table `text` of ordinary paragraphs.
 
@@ -115,7 +130,10 @@ def train(background: DataFrame, common: float = 0.01):
 def licence_notices(docs: DataFrame, background: int = 4000, sure: float = 0.5, alike: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, paragraph, family, probability, notice, similarity, confirmed) for each paragraph with a notice.
 
-    A paragraph is a line. The classifier, trained on customary notices and on
+    A paragraph is a line, or a block of lines without a blank one between them,
+    as notices are often wrapped; `paragraph` is the number of its first line. A
+    block gives a row if it holds more of a notice than each of its lines, and
+    then takes the place of their unconfirmed rows of that family. The classifier, trained on customary notices and on
     `background` ordinary paragraphs picked by hash, reads all of them; those
     whose likeliest class is unknown or less than `sure` give no row. `notice`
     is the customary notice of that family of which the paragraph holds most,
@@ -130,8 +148,10 @@ def licence_notices(docs: DataFrame, background: int = 4000, sure: float = 0.5,
     features, intercepts, temperature = train(plain)
     sizes = {r.notice: r["count"] for r in features.select(F.explode("notices").alias("notice")).groupBy("notice").count().collect()}
     # The feature table is as large as the notices above, whatever the documents.
-    found = every.select("doc_id", "paragraph", F.xxhash64("text").alias("text"), F.explode(F.array_distinct(word_ngrams(F.col("text")))).alias("ngram")).join(F.broadcast(features), "ngram")
-    held = found.groupBy("doc_id", "paragraph", "text").agg(F.collect_set(F.struct("ngram", "weights", "notices")).alias("held"))
+    vocabulary = [r.ngram for r in features.select("ngram").collect()]
+    units = passages(docs, doc_id, text, vocabulary)
+    found = units.select("doc_id", "block", "paragraph", "whole", F.explode(F.array_distinct(word_ngrams(F.col("text")))).alias("ngram")).join(F.broadcast(features), "ngram")
+    held = found.groupBy("doc_id", "block", "paragraph", "whole").agg(F.collect_set(F.struct("ngram", "weights", "notices")).alias("held"))
     start = F.array(*map(F.lit, intercepts))
     raw = F.aggregate("held", start, lambda s, h: F.zip_with(s, h["weights"], lambda a, b: a + b))
     scored = held.withColumn("raw", raw).withColumn("best", F.array_max("raw")).withColumn("class", F.array_position("raw", F.col("best")).cast("int") - 1)
@@ -142,6 +162,10 @@ def licence_notices(docs: DataFrame, background: int = 4000, sure: float = 0.5,
         for i, (f, t) in enumerate(NOTICES)
     ]
     scored = scored.withColumn("template", F.array_max(F.filter(F.array(*parts), lambda p: p["class"] == F.col("class"))))
+    similarity, same = F.col("template.similarity"), Window.partitionBy("doc_id", "block", "class")
+    scored = scored.withColumn("of_lines", F.coalesce(F.max(F.when(~F.col("whole"), similarity)).over(same), F.lit(-1.0))).withColumn("of_block", F.max(F.when(F.col("whole"), similarity)).over(same))
+    better = F.coalesce(F.col("of_block") > F.col("of_lines"), F.lit(False))
+    scored = scored.where(F.when(F.col("whole"), better).otherwise(~better | (similarity >= alike)))
     return scored.select(
         "doc_id", "paragraph", F.element_at(F.array(*map(F.lit, families)), F.col("class") + 1).alias("family"), "probability", "template.notice", "template.similarity",
         (F.col("template.similarity") >= alike).alias("confirmed"),

@@ -248,3 +248,14 @@ def test_sources_without_a_queue_of_their_own_keep_their_parts(spark, shares):
     else:
         half = tokens[:len(tokens) // 2].sum(0) / tokens.sum(0)
         assert 0.3 < half.min() and half.max() < 0.7
+
+
+def test_wrapped_licence_notices_are_confirmed(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 60) for _ in range(60)]
+    wrapped = {family: max((t for f, t in licences.NOTICES if f == family), key=len) for family in ("MIT", "GPL", "BSD", "ISC")}
+    for i, notice in enumerate(wrapped.values()):
+        split = notice.split()
+        texts[i] = "\n\n".join([texts[i], "\n".join(" * " + " ".join(split[k:k + 5]) for k in range(0, len(split), 5)), texts[i]])
+    rows = licences.licence_notices(documents(spark, texts)).where("confirmed").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in rows] == [(i, 2, family) for i, family in enumerate(wrapped)]
