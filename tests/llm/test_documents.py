@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from seqtally.llm import decontamination, licences, packing, placement, quality, sentence_spans, simhash, token_lengths
 from seqtally.llm.tokens import default_tokenizer
 
@@ -259,3 +260,8 @@ def test_wrapped_licence_notices_are_confirmed(spark):
         texts[i] = "\n\n".join([texts[i], "\n".join(" * " + " ".join(split[k:k + 5]) for k in range(0, len(split), 5)), texts[i]])
     rows = licences.licence_notices(documents(spark, texts)).where("confirmed").orderBy("doc_id").collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in rows] == [(i, 2, family) for i, family in enumerate(wrapped)]
+
+
+def test_without_labels_every_document_is_kept(spark, scratch_dir):
+    spark.createDataFrame([(1, None), (99, 1)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, documents(spark, ["One text.", "Another."]), scratch_dir).count() == 2
