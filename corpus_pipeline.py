@@ -21,13 +21,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows with a null id are kept."""
-    groups = simhash.near_duplicates(docs)
+    """The document with the smallest id of each near-duplicate group; rows with a null id are kept, and different texts of one id count as documents of their own."""
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+    groups = simhash.near_duplicates(keyed, doc_id="_key")
     ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("_first"))
     odd = stored(ids.where("_rows > 1 or not _first"))
-    single = docs.join(odd, docs["doc_id"] == odd["_id"], "left_anti")
-    repeated = docs.join(odd.where("_first"), docs["doc_id"] == odd["_id"], "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated)
+    single = keyed.join(odd, keyed["_key"] == odd["_id"], "left_anti")
+    repeated = keyed.join(odd.where("_first"), keyed["_key"] == odd["_id"], "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).drop("_key")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -265,3 +265,11 @@ def test_wrapped_licence_notices_are_confirmed(spark):
 def test_without_labels_every_document_is_kept(spark, scratch_dir):
     spark.createDataFrame([(1, None), (99, 1)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
     assert corpus_pipeline.keep_good(spark, documents(spark, ["One text.", "Another."]), scratch_dir).count() == 2
+
+
+def test_different_texts_of_one_id_are_told_apart(spark, scratch_dir):
+    rng = random.Random(10)
+    a, b, c = (words(rng, 200) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (2, c), (None, a), (None, a)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (2, c), (None, a), (None, a)], key=str)
