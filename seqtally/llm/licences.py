@@ -71,6 +71,12 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return parts.where(F.length(F.trim("text")) > 0)
 
 
+def ordinary_paragraphs(every: DataFrame, count: int) -> DataFrame:
+    """`count` different paragraphs without words of licences, picked by hash."""
+    plain = every.where(~F.lower("text").rlike("licen[cs]e|copyright|permission|redistribut"))
+    return plain.select("text").distinct().orderBy(F.xxhash64("text"), "text").limit(count)
+
+
 def passages(docs: DataFrame, doc_id: str, text: str, vocabulary: list[str]) -> DataFrame:
     """Blocks of lines without a blank one between them, and each of their lines, where the block holds any of the n-grams.
 
@@ -143,9 +149,7 @@ def licence_notices(docs: DataFrame, background: int = 4000, sure: float = 0.5,
     play no part.
     """
     families = [UNKNOWN, *dict.fromkeys(f for f, _ in NOTICES)]
-    every = paragraphs(docs, doc_id, text)
-    plain = every.where(~F.lower("text").rlike("licen[cs]e|copyright|permission|redistribut")).select("text").orderBy(F.xxhash64("text"), "text").limit(background)
-    features, intercepts, temperature = train(plain)
+    features, intercepts, temperature = train(ordinary_paragraphs(paragraphs(docs, doc_id, text), background))
     sizes = {r.notice: r["count"] for r in features.select(F.explode("notices").alias("notice")).groupBy("notice").count().collect()}
     # The feature table is as large as the notices above, whatever the documents.
     vocabulary = [r.ngram for r in features.select("ngram").collect()]

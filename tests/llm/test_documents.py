@@ -273,3 +273,8 @@ def test_different_texts_of_one_id_are_told_apart(spark, scratch_dir):
     docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (2, c), (None, a), (None, a)], "doc_id long, text string")
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (1, b), (2, c), (None, a), (None, a)], key=str)
+
+
+def test_repeated_lines_fill_no_more_than_one_place_of_the_background(spark):
+    lines = spark.createDataFrame([(f"line {i % 10}",) for i in range(500)] + [("a licence",)], "text string")
+    assert sorted(r.text for r in licences.ordinary_paragraphs(lines, 10).collect()) == [f"line {i}" for i in range(10)]
