@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqtally.llm import decontamination, licences, packing, placement, quality, sentence_spans, simhash, token_lengths, vector_graph, warc
+from seqtally.llm import byte_pairs, decontamination, importance, licences, packing, placement, quality, sentence_spans, simhash, token_lengths, vector_graph, warc
 from seqtally.sources.storage import shared_folder
 
 
@@ -74,3 +74,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.pack(read(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    ranks = importance.importance_ranks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, as a check that nothing was lost."""
+    ids = read(spark, folder, "documents").select("doc_id", byte_pairs.token_ids("text").alias("ids"))
+    both = ids.select("doc_id", "ids", byte_pairs.token_text("ids").alias("decoded"))
+    return both.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    )
