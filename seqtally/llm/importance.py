@@ -16,10 +16,52 @@ BUCKETS = 10000
 #: ASCII digits and small letters, and every byte of other characters.
 IN_WORD = np.array([b > 127 or chr(b).isdigit() or "a" <= chr(b) <= "z" for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+#: The five prime numbers of xxhash64.
+PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Texts are counted in stretches of about so many bytes.
 STRETCH = 1 << 18
 
 
+def spans_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+    """The eight bytes from start + step on of each n-gram, as one number; bytes behind its end count as zero."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    size = np.clip(ends - starts - step, 0, 8).astype(np.uint64)
+    at = np.minimum(starts + step, len(data) - 8)
+    mask = np.where(size == 8, FULL, (np.uint64(1) << (size % np.uint64(8) * np.uint64(8))) - np.uint64(1))
+    return eight[at] & mask
+
+
+def xxhash64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The xxhash64 of each n-gram. Those under 32 bytes, nearly all, are hashed together, eight bytes of each at a time."""
+    import xxhash
+
+    def mix(h, x, turn, by, plus):
+        h = h ^ x
+        return (h << np.uint64(turn) | h >> np.uint64(64 - turn)) * by + plus
+
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in PRIMES)
+    size = ends - starts
+    h = size.astype(np.uint64) + p5
+    for step in (0, 8, 16):
+        whole = np.flatnonzero(size >= step + 8)
+        x = spans_at(data, starts[whole], ends[whole], step) * p2
+        h[whole] = mix(h[whole], (x << np.uint64(31) | x >> np.uint64(33)) * p1, 27, p1, p4)
+    rest = spans_at(data, starts + size // 8 * 8, ends, 0)
+    four = np.flatnonzero(size & 4)
+    h[four] = mix(h[four], (rest[four] & np.uint64(0xFFFFFFFF)) * p1, 23, p2, p3)
+    rest[four] >>= np.uint64(32)
+    for i in range(3):
+        one = np.flatnonzero(size & 3 > i)
+        h[one] = mix(h[one], (rest[one] >> np.uint64(8 * i) & np.uint64(255)) * p5, 11, p1, np.uint64(0))
+    h = (h ^ h >> np.uint64(33)) * p2
+    h = (h ^ h >> np.uint64(29)) * p3
+    h ^= h >> np.uint64(32)
+    for i in np.flatnonzero(size >= 32).tolist():
+        h[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return h
+
+
 def table_slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram data[start:end] its slot, and for each slot one n-gram that fills it.
 
@@ -27,32 +69,25 @@ def table_slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     try their slot at once, those that find other bytes there go on to the next
     slot. Slots are numbered without gaps in the result.
     """
-    import xxhash
-
-    raw = data.tobytes()
-    digest = xxhash.xxh64_intdigest
-    keys = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), np.uint64, len(starts))
+    data = np.append(data, np.zeros(8, np.uint8))
+    keys, sizes = xxhash64(data, starts, ends), ends - starts
     size = 1 << max(4, (2 * len(keys)).bit_length())
     owner = np.full(size, -1, dtype=np.int64)
     place = (keys & np.uint64(size - 1)).astype(np.int64)
-    # Eight bytes from each position on, for comparing n-grams in steps.
-    eight = np.lib.stride_tricks.as_strided(np.append(data, np.zeros(8, np.uint8)).view(np.uint8), (len(data) + 1, 8), (1, 1))
     open_ones = np.arange(len(keys))
     while len(open_ones):
         at = place[open_ones]
         free = owner[at] < 0
         owner[at[free]] = open_ones[free]
         first = owner[at]
-        same = (keys[first] == keys[open_ones]) & (ends[first] - starts[first] == ends[open_ones] - starts[open_ones])
-        left = np.flatnonzero(same & (first != open_ones))
-        step = 0
+        same = (keys[first] == keys[open_ones]) & (sizes[first] == sizes[open_ones])
+        left, step = np.flatnonzero(same & (first != open_ones)), 0
         while len(left):
             mine, theirs = open_ones[left], first[left]
-            rest = ends[mine] - starts[mine] - step
-            differs = (eight[starts[mine] + step] != eight[starts[theirs] + step]) & (np.arange(8) < rest[:, None])
-            same[left[differs.any(1)]] = False
-            left = left[(rest > 8) & ~differs.any(1)]
+            equal = spans_at(data, starts[mine], ends[mine], step) == spans_at(data, starts[theirs], ends[theirs], step)
+            same[left[~equal]] = False
             step += 8
+            left = left[equal & (sizes[mine] > step)]
         open_ones = open_ones[~same]
         place[open_ones] = (place[open_ones] + 1) & (size - 1)
     filled = np.flatnonzero(owner >= 0)
