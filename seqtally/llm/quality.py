@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,6 +175,36 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def known_labels(labels: DataFrame, doc_id: str = "doc_id", label: str = "quality") -> DataFrame:
+    """doc_id and label of the rows that may be learnt from."""
+    return labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).where(~held_out(F.col("doc_id")))
+
+
+def text_scores(text: Column, model: QualityModel) -> Column:
+    """The score of each text, straight from the text, for filters that keep or drop rows where they lie."""
+    @F.pandas_udf("double")
+    def score(texts):
+        import pandas as pd
+
+        return pd.Series(model.score(np.array([statistics(t) for t in texts])) if len(texts) else [], dtype="float64")
+
+    return score(text.cast("string"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", good: float = 0.7) -> DataFrame:
+    """docs without those that score below `good`, in all columns as they were.
+
+    The model is learnt first; every document is then judged in one pass over
+    docs, by its whole text alone and without a join. Rows with a null id
+    are judged like any others, null texts like empty ones. All rows are kept if there is no label to learn from.
+    """
+    known = known_labels(labels, doc_id, label).where("label is not null")
+    labelled = stored(document_statistics(docs, doc_id, text).join(known, "doc_id"))
+    if labelled.isEmpty():
+        return docs
+    return docs.where(text_scores(F.col(f"`{text}`"), fit(labelled)) >= good)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", good: float = 0.7) -> DataFrame:
     """doc_id, held_out, score and predicted for every document.
 
@@ -184,6 +214,5 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     text, repeated rows equal scores, null labels are passed over, and other columns play no part.
     """
     stats = stored(document_statistics(docs, doc_id, text))
-    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).where(~held_out(F.col("doc_id")))
-    scores = quality_scores(stats, fit(stats.join(known, "doc_id")))
+    scores = quality_scores(stats, fit(stats.join(known_labels(labels, doc_id, label), "doc_id")))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= good).cast("int").alias("predicted"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqtally.llm.tokens import default_tokenizer, encoder
+from seqtally.sources.storage import stored
 
-BLOCK = 1024
+BLOCK = 64
 
 
 def encoded_lengths(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
@@ -35,12 +36,13 @@ def length_report(docs: DataFrame, tokenizer: str | None = None, text: str = "te
     For a limit between two lengths, add `longer` tokens for each step above
     the lower one. An empty table gives no rows.
     """
-    counts = encoded_lengths(docs, tokenizer, text).groupBy("tokens").agg(F.count("*").alias("documents"))
+    # Both uses of the histogram below read it from storage, so that texts are encoded once.
+    counts = stored(encoded_lengths(docs, tokenizer, text).groupBy("tokens").agg(F.count("*").alias("documents")))
     counts = counts.withColumn("block", F.floor(F.col("tokens") / BLOCK))
     sums = [F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("tokens")).alias("t")]
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy(F.lit(1))
-    # One row for each thousand lengths, so the ordering of all of them is small.
+    # One row for each block of lengths, so the ordering of all of them is small.
     blocks = counts.groupBy("block").agg(*sums).select(
         "block",
         F.coalesce(F.sum("n").over(after), F.lit(0)).alias("n_after"),

@@ -21,12 +21,13 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and ends each word's last token in `</w>`.
 
     No token of such a tokenizer spans white space, so a text's ids are those
-    of its space-separated words one after the other. Two bounded caches hold
-    ids as bytes: one by word as written, one by word without case and final
-    punctuation. Ids equal those of `Tokenizer.encode(text, add_special_tokens=False)`.
+    of its space-separated words one after the other, and case does not count. A cache holds the
+    ids of words as bytes, in two bounded generations: a full one becomes the old one, from
+    which words in use are taken over, so that common words stay known. Ids equal
+    those of `Tokenizer.encode(text, add_special_tokens=False)`.
     """
 
-    def __init__(self, path: str, cached_words: int = 1 << 18):
+    def __init__(self, path: str, cached_words: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -35,9 +36,8 @@ class WordEncoder:
         self.ends = np.zeros(size, dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith(WORD_END)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.begins = {t.content[0] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.limit = cached_words
-        self.words: dict[str, bytes] = {}
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -51,50 +51,50 @@ class WordEncoder:
 
     def _pieces(self, texts: list[str | None]):
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        missing = set(chain.from_iterable(split)).difference(self.words)
+        missing = set(chain.from_iterable(split)).difference(self.young)
         if missing:
-            if len(self.words) + len(missing) > self.limit:
-                self.words = {}
+            if len(self.young) + len(missing) > self.limit:
+                self.old, self.young = self.young, {}
                 missing = set(chain.from_iterable(split))
-            self._learn(missing)
-        return (map(self.words.__getitem__, words) for words in split)
+            self._learn(self._taken_over(missing))
+        return (map(self.young.__getitem__, words) for words in split)
+
+    def _taken_over(self, words: set[str]) -> set[str]:
+        """The words that are not in the old generation; the others are taken over."""
+        known = words & self.old.keys()
+        self.young.update(zip(known, map(self.old.__getitem__, known), strict=True))
+        return words - known
 
     def _learn(self, missing: set[str]) -> None:
-        parts = {}
+        # The ids of a word with punctuation behind it are those of the two parts.
+        parts, unknown = [], set()
         for word in missing:
             core = word.rstrip(TAIL)
-            if core and core[-1].lower()[-1].isalpha() and not any(s in word for s in self.special):
-                parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
-            else:
-                parts[word] = (word, "")
-        found: dict[str, bytes] = {"": b""}
-        unknown = []
-        for part in set(chain.from_iterable(parts.values())) - {""}:
-            ids = self.young.get(part) or self.old.get(part)
-            if ids is None:
-                unknown.append(part)
-            else:
-                found[part] = self.young[part] = ids
-        found.update(self._ids(unknown))
-        self.young.update((part, found[part]) for part in unknown)
-        if len(self.young) > self.limit:
-            self.old, self.young = self.young, {}
-        for word, (core, tail) in parts.items():
-            self.words[word] = found[core] + found[tail]
-
-    def _ids(self, parts: list[str]) -> dict[str, bytes]:
+            if core.isascii():
+                if core.isalpha():
+                    parts.append((word, core.lower(), word[len(core):]))
+                    continue
+            elif core[-1].lower()[-1].isalpha() and self.begins.isdisjoint(word):
+                parts.append((word, core, word[len(core):]))
+                continue
+            unknown.add(word)
+        unknown.update([p[1] for p in parts], [p[2] for p in parts])
+        self._encode(self._taken_over(unknown.difference(self.young)))
+        ids = self.young
+        ids.update([(word, ids[core] + ids[tail]) for word, core, tail in parts])
+
+    def _encode(self, words: set[str]) -> None:
         # Words of letters alone are one unit each, so many are encoded as one text and told apart by their last tokens.
-        plain = [p for p in parts if p.isascii() and p.isalpha()]
-        others = [p for p in parts if not (p.isascii() and p.isalpha())]
-        found = {}
+        plain = [w for w in words if w.isascii() and w.isalpha()]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            found.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, [0, *stops.tolist()], stops.tolist(), strict=False))
-        for p, e in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
-            found[p] = np.array(e.ids, dtype="<u4").tobytes()
-        return found
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.young.update([(w, data[a:b]) for w, a, b in zip(some, [0, *stops], stops, strict=False)])
+        others = [w for w in words if not (w.isascii() and w.isalpha())]
+        for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.young[w] = np.array(e.ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
