@@ -10,14 +10,8 @@ from seqtally.sources.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject; rows with a null id are kept, and all rows if there is no label to learn from."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    usable = labels.where(F.col("quality").isNotNull() & ~quality.held_out(F.col("doc_id")))
-    if usable.join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
-        return docs
-    scores = quality.score_documents(docs, labels)
-    rejected = scores.where("predicted = 0").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_id"], "left_anti")
+    """Documents that the quality classifier does not reject, and all of them if there is no label to learn from."""
+    return quality.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
