@@ -178,7 +178,8 @@ def token_ids(text: Column | str, tokenizer: str | None = None) -> Column:
 
         return pa.array([codec(path).encode(t.as_py()) for t in texts], pa.binary())
 
-    return encode(F.col(text) if isinstance(text, str) else text)
+    # Spark would run the function again for each use of its result, unless told that results may differ.
+    return encode.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def token_text(ids: Column | str, tokenizer: str | None = None) -> Column:
