@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from seqtally.llm.words import BASE, mixed
 
 #: A sentence ends at a full stop, question or exclamation mark before white space, or at a line's end.
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n+|$)\s*")
+#: Runs of marks are taken whole, so that a text of many of them takes no longer than another.
+SENTENCE = re.compile(r"(?:[^\n.!?]++|[.!?]++(?!\s))*+(?:[.!?]++|\n++|$)\s*+")
 WORD = re.compile(r"\s*\S+\s*")
 #: Sentences of so many words are split, each part beginning where a word pair's hash is the least of this many on both sides.
 LONG, REACH = 40, 16
