@@ -15,6 +15,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What has been written to a Parquet table so far: no rows if it was never begun, or stopped within its first write."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The path of a new folder, not yet made, under the cluster's `spark.checkpoint.dir`.
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seqtally.operators import kmers
 from seqtally.operators.layout import chunks, layout
 from seqtally.sources.fasta import number_lines
-from seqtally.sources.storage import path_exists
+from seqtally.sources.storage import read_written
 
 
 def start_file_counts(
@@ -38,10 +38,9 @@ def start_file_counts(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         lines = number_lines(batch).select(key_of(F.col("file")).alias("file_id"), "line_no", "line")
-        if path_exists(session, table):
-            # A replayed batch must not take its own earlier output for finished work.
-            done = session.read.parquet(table).where(F.col("batch") != batch_id).select("file_id").distinct()
-            lines = lines.join(done, "file_id", "left_anti")
+        # A replayed batch must not take its own earlier output for finished work.
+        counted = read_written(session, table, f"file_id {lines.schema['file_id'].dataType.simpleString()}, batch long")
+        lines = lines.join(counted.where(F.col("batch") != batch_id).select("file_id").distinct(), "file_id", "left_anti")
         # Two landings of one file in the same batch share (file_id, line_no)
         # with identical lines, and the layout keeps one copy of each line.
         occ = kmers.kmers(chunks(layout(lines), k, "continuous"), k, ["file_id"])
