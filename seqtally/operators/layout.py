@@ -38,7 +38,7 @@ def distinct_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     removed), copies (rows delivered for this line), kind.
     """
     blocked = lines.select(
-        "file_id", "line_no", "line", idiv(F.col("line_no"), block_lines).alias("block")
+        "file_id", "line_no", "line", F.coalesce(idiv(F.col("line_no"), block_lines), F.lit(0)).alias("block")
     ).repartition("file_id", "block")
     deduped = blocked.groupBy("file_id", "block", "line_no").agg(
         F.first("line").alias("raw"), F.count(F.lit(1)).alias("copies")
@@ -69,8 +69,9 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     lines = distinct_lines(lines, block_lines)
     text = strict_clean("line") if clean else F.col("line")
     is_seq = F.col("kind") == "sequence"
+    # Normalising keeps the length, so block totals need no normalised bases.
     based = lines.withColumn("bases", F.when(is_seq, normalize_bases(text)).otherwise(F.lit(""))).withColumn(
-        "n", F.length("bases").cast("long")
+        "n", F.when(is_seq, F.length(text)).otherwise(0).cast("long")
     ).withColumn("is_hdr", (F.col("kind") == "header").cast("long"))
 
     w = Window.partitionBy("file_id", "block").orderBy("line_no")
@@ -89,7 +90,9 @@ def layout(lines: DataFrame, clean: bool = False, block_lines: int = BLOCK_LINES
     )
     blocks = _block_offsets(blocks)
 
-    joined = staged.join(blocks, ["file_id", "block"], "left")
+    # Inner joins put the same conditions on both sides, and a block is never null,
+    # so that Spark finds the same filter everywhere and reads and shuffles the lines only once.
+    joined = staged.join(blocks, ["file_id", "block"])
     pos = F.col("off_pos") + F.col("in_pos")
     last_hdr = F.greatest(F.col("prev_hdr_pos"), F.col("off_pos") + F.col("in_hdr_pos"))
     return joined.select(
@@ -138,7 +141,7 @@ def _block_offsets(blocks: DataFrame) -> DataFrame:
     outer = outer.withColumn("o_hdr_max", F.max(F.col("o_off") + F.col("g_hdr_max")).over(ow)).select(
         "file_id", "g", "o_off", "o_hdrs", "o_hdr_max"
     )
-    both = inner.join(outer, ["file_id", "g"], "left")
+    both = inner.join(outer, ["file_id", "g"])
     return both.select(
         "file_id",
         "block",

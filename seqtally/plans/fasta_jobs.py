@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from seqtally.functions.bases import normalize_bases
 from seqtally.operators import composition, kmers
-from seqtally.operators.layout import chunks, distinct_lines, layout
+from seqtally.operators.layout import CHUNK, chunks, distinct_lines, layout
+from seqtally.operators.prefix import idiv
 from seqtally.sources import fasta
-from seqtally.sources.storage import shared_folder
+from seqtally.sources.storage import shared_folder, stored
 
 
 def fasta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,40 +54,41 @@ def multi_file_kmer_counts(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def cross_record_kmers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Occurrences that exist only because windows run across records: kmer, count."""
+    """Occurrences that exist only because windows run across records: kmer, count.
+
+    Only windows that hold the last base of one record and the first of
+    another are formed, at most k-1 for each record.
+    """
     placed = layout(fasta_lines(spark, data_dir))
-    cont = kmers.count_non_canonical(kmers.kmers(chunks(placed, k, "continuous"), k))
-    rec = kmers.count_non_canonical(kmers.kmers(chunks(placed, k, "record"), k))
-    diff = cont.join(rec.withColumnRenamed("count", "rc"), "kmer", "left").select(
-        "kmer", (F.col("count") - F.coalesce("rc", F.lit(0))).alias("count")
-    )
-    return diff.where(F.col("count") > 0)
+    border = (F.col("kind") == "sequence") & (F.col("n") > 0) & (F.col("rec_pos") == 0) & (F.col("pos") > 0)
+    crossing = F.explode(F.sequence(F.greatest(F.col("pos") - (k - 1), F.lit(0)), F.col("pos") - 1))
+    starts = placed.where(border).select("file_id", crossing.alias("s")).groupBy("file_id", (idiv(F.col("s"), CHUNK) * CHUNK).alias("start")).agg(F.collect_set("s").alias("starts"))
+    near = chunks(placed, k, "continuous").join(starts, ["file_id", "start"]).withColumn("bytes", F.col("seq").cast("binary"))
+    window = lambda s: F.substring("bytes", (s - F.col("start") + 1).cast("int"), F.lit(k)).cast("string")
+    found = near.select(F.explode(F.transform("starts", window)).alias("kmer")).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    return kmers.count_non_canonical(found)
 
 
 def count_invariants(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Per file: windows, both count totals, distinct k-mers, and whether totals agree."""
+    """Per file: windows, both count totals, distinct k-mers, and whether totals agree.
+
+    The number of windows follows from the lengths of the stretches without N,
+    not from the windows that were counted.
+    """
     placed = layout(fasta_lines(spark, data_dir))
     files = placed.where(F.col("kind") == "sequence").select("file_id").distinct()
-    occ = kmers.kmers(chunks(placed, k, "continuous"), k, ["file_id"])
-    nc = kmers.count_non_canonical(occ, ["file_id"])
-    canon = kmers.fold_to_canonical(nc, ["file_id"])
-    a = nc.groupBy("file_id").agg(F.sum("count").alias("nct"), F.count(F.lit(1)).alias("dnc"))
-    b = canon.groupBy("file_id").agg(F.sum("count").alias("ct"), F.count(F.lit(1)).alias("dc"))
-    w = occ.groupBy("file_id").agg(F.count(F.lit(1)).alias("windows"))
-    out = files.join(w, "file_id", "left").join(a, "file_id", "left").join(b, "file_id", "left")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-    return out.select(
-        "file_id",
-        z("windows").alias("windows"),
-        z("nct").alias("non_canonical_total"),
-        z("ct").alias("canonical_total"),
-        z("dnc").alias("distinct_non_canonical"),
-        z("dc").alias("distinct_canonical"),
-        ((z("nct") == z("windows")) & (z("ct") == z("windows"))).alias("ok"),
+    cut = chunks(placed, k, "continuous")
+    expected = F.aggregate(F.split("seq", "N+"), F.lit(0), lambda n, part: n + F.greatest(F.length(part) - (k - 1), F.lit(0)))
+    windows = cut.groupBy("file_id").agg(F.sum(expected).alias("windows"))
+    counts = stored(kmers.count_by_type(kmers.kmers(cut, k, ["file_id"]), k, "both", ["file_id"]))
+    of = lambda kind, f: F.coalesce(f(F.when(F.col("counting_type") == kind, F.col("count"))), F.lit(0)).cast("long")
+    totals = counts.groupBy("file_id").agg(
+        of("non-canonical", F.sum).alias("non_canonical_total"), of("canonical", F.sum).alias("canonical_total"),
+        of("non-canonical", F.count).alias("distinct_non_canonical"), of("canonical", F.count).alias("distinct_canonical"),
     )
+    out = files.join(windows, "file_id", "left").join(totals, "file_id", "left").na.fill(0)
+    agree = (F.col("non_canonical_total") == F.col("windows")) & (F.col("canonical_total") == F.col("windows"))
+    return out.select("file_id", "windows", *totals.columns[1:], agree.alias("ok"))
 
 
 def base_composition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,8 @@ def drop_ambiguous_kmers(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 
 def sorted_counts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    counts = kmers.count_canonical(occurrences(spark, data_dir, k, ()), k)
-    return kmers.rank_sorted(counts)
+    # Ranking reads the counts twice; the windows are formed once.
+    return kmers.rank_sorted(stored(kmers.count_canonical(occurrences(spark, data_dir, k, ()), k)))
 
 
 def kmer_counts_per_record(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -184,10 +184,10 @@ def heavy_hitter_kmers(spark: SparkSession, data_dir: str, k: int = 12, support:
     """k-mers that make up at least ``support`` of all windows: kmer, est_count.
 
     There are at most 4^k keys whatever the data, so an ordinary count stays
-    bounded.  The number of windows comes from the lengths of the N-free stretches.
+    bounded.  The records are read once; all windows are the sum of the stored counts.
     """
-    windows = composition.window_accounting(current(spark, data_dir), k).agg(F.sum("kept")).first()[0] or 0
-    counts = kmers.count_non_canonical(occurrences(spark, data_dir, k, ()))
+    counts = stored(kmers.count_non_canonical(occurrences(spark, data_dir, k, ())))
+    windows = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= support * windows).select("kmer", F.col("count").alias("est_count"))
 
 
