@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqtally.sources.storage import stored
-from seqtally.llm.tokens import default_tokenizer, encoder
+from seqtally.llm.tokens import WordEncoder, default_tokenizer
 
 END_ID = 1
 #: Credits are kept in this fraction of a token.
@@ -64,11 +64,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str, text: str, so
         import pyarrow as pa
         from pyspark import TaskContext
 
-        block, ahead = TaskContext.get().partitionId(), {}
+        block, ahead, encoder = TaskContext.get().partitionId(), {}, WordEncoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                ids = [np.append(x, np.uint32(END_ID)).astype("<u4") for x in encoder(tokenizer).encode(part.column(2).to_pylist())]
+                ids = [np.append(x, np.uint32(END_ID)).astype("<u4") for x in encoder.encode(part.column(2).to_pylist())]
                 before = []
                 for name, x in zip(part.column(1).to_pylist(), ids, strict=True):
                     before.append(ahead.get(name, 0))
@@ -77,6 +77,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, doc_id: str, text: str, so
                     [part.column(0), part.column(1).cast(pa.string()), pa.array([block] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(map(len, ids), pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "source", "block", "before", "doc_tokens", "ids"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return chosen.mapInArrow(encode, schema)
 

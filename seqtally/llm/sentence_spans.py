@@ -107,6 +107,7 @@ def without_repeated_passages(docs: DataFrame, least: int = 1, words: int = 15,
                     [part.column(0).take(rows), part.column(1).take(rows), pa.array(flat[:, 0]), pa.array(flat[:, 1].astype(np.int32)), pa.array(flat[:, 2].astype(np.int32))],
                     [f.name for f in schema],
                 )
+        pa.default_memory_pool().release_unused()
 
     # A passage that very many documents hold is dealt over up to 32 parts, so that no task gets all of it.
     spans = chosen.mapInArrow(hashed, schema).withColumn("part", F.pmod(F.xxhash64("doc_id", "_text_hash", "first"), F.lit(32)).cast("int"))
@@ -127,6 +128,7 @@ def without_repeated_passages(docs: DataFrame, least: int = 1, words: int = 15,
     @F.pandas_udf("text string, removed int")
     def cut(texts, covers):
         import pandas as pd
+        import pyarrow as pa
 
         out = []
         for t, cover in zip(texts, covers, strict=True):
@@ -136,6 +138,7 @@ def without_repeated_passages(docs: DataFrame, least: int = 1, words: int = 15,
             pieces, owners = units(t)
             gone = {i for c in cover for i in range(c["first"], c["first"] + c["sentences"])}
             out.append(("".join(p for i, p in enumerate(pieces) if i not in gone), len({owners[i] for i in gone})))
+        pa.default_memory_pool().release_unused()
         return pd.DataFrame(out, columns=["text", "removed"])
 
     joined = keyed.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")

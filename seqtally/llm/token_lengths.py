@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqtally.llm.tokens import default_tokenizer, encoder
+from seqtally.llm.tokens import WordEncoder, default_tokenizer
 from seqtally.sources.storage import stored
 
 BLOCK = 64
@@ -18,10 +18,11 @@ def encoded_lengths(docs: DataFrame, tokenizer: str | None = None, text: str = "
     def lengths(batches):
         import pyarrow as pa
 
+        encoder = WordEncoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 texts = batch.column(0).slice(at, 128).to_pylist()
-                yield pa.record_batch([pa.array(encoder(path).lengths(texts), pa.int64())], ["tokens"])
+                yield pa.record_batch([pa.array(encoder.lengths(texts), pa.int64())], ["tokens"])
 
     return docs.select(F.col(text).cast("string")).mapInArrow(lengths, "tokens long")
 

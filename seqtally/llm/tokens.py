@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +23,8 @@ class WordEncoder:
     of its space-separated words one after the other, and case does not count. A cache holds the
     ids of words as bytes, in two bounded generations: a full one becomes the old one, from
     which words in use are taken over, so that common words stay known. Ids equal
-    those of `Tokenizer.encode(text, add_special_tokens=False)`.
+    those of `Tokenizer.encode(text, add_special_tokens=False)`. Each task has an encoder of its
+    own, so that a worker which waits for other work holds no words.
     """
 
     def __init__(self, path: str, cached_words: int = 1 << 19):
@@ -95,9 +95,3 @@ class WordEncoder:
         others = [w for w in words if not (w.isascii() and w.isalpha())]
         for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.young[w] = np.array(e.ids, dtype="<u4").tobytes()
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder; its caches serve all tasks that the worker runs."""
-    return WordEncoder(path)
