@@ -142,5 +142,6 @@ def without_repeated_passages(docs: DataFrame, least: int = 1, words: int = 15,
         return pd.DataFrame(out, columns=["text", "removed"])
 
     joined = keyed.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    cleaned = joined.withColumn("_cut", cut(F.col(text), F.col("_covered")))
+    # Without the mark, a filter on the result would have Spark cut every text twice, in workers of their own.
+    cleaned = joined.withColumn("_cut", cut.asNondeterministic()(F.col(text), F.col("_covered")))
     return cleaned.select(*[F.col("_cut.text").alias(text) if c == text else F.col(c) for c in docs.columns if c != "removed_sentences"], F.col("_cut.removed").alias("removed_sentences"))
