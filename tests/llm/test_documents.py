@@ -278,3 +278,9 @@ def test_different_texts_of_one_id_are_told_apart(spark, scratch_dir):
 def test_repeated_lines_fill_no_more_than_one_place_of_the_background(spark):
     lines = spark.createDataFrame([(f"line {i % 10}",) for i in range(500)] + [("a licence",)], "text string")
     assert sorted(r.text for r in licences.ordinary_paragraphs(lines, 10).collect()) == [f"line {i}" for i in range(10)]
+
+
+def test_long_runs_of_marks_take_no_longer():
+    # Trying each mark of the run anew would take hours here.
+    text = "a" + "." * 1_000_000 + "b"
+    assert sentence_spans.sentences(text + ". Next one.") == [text + ". ", "Next one."]
