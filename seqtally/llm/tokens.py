@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -10,6 +11,8 @@ import numpy as np
 #: Characters that the tokenizer's split pattern always parts from a letter before them.
 TAIL = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 WORD_END = "</w>"
+#: Words of Latin letters alone, which the tokenizer never parts; a dotted capital I would turn into a letter and a mark.
+is_plain = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+").fullmatch
 
 
 def default_tokenizer() -> str:
@@ -69,14 +72,11 @@ class WordEncoder:
         # The ids of a word with punctuation behind it are those of the two parts.
         parts, unknown = [], set()
         for word in missing:
-            core = word.rstrip(TAIL)
-            if core.isascii():
-                if core.isalpha():
-                    parts.append((word, core.lower(), word[len(core):]))
+            if not is_plain(word):
+                core = word.rstrip(TAIL)
+                if len(core) < len(word) and (is_plain(core) or core and core[-1].lower()[-1].isalpha() and self.begins.isdisjoint(word)):
+                    parts.append((word, core, word[len(core):]))
                     continue
-            elif core[-1].lower()[-1].isalpha() and self.begins.isdisjoint(word):
-                parts.append((word, core, word[len(core):]))
-                continue
             unknown.add(word)
         unknown.update([p[1] for p in parts], [p[2] for p in parts])
         self._encode(self._taken_over(unknown.difference(self.young)))
@@ -84,14 +84,14 @@ class WordEncoder:
         ids.update([(word, ids[core] + ids[tail]) for word, core, tail in parts])
 
     def _encode(self, words: set[str]) -> None:
-        # Words of letters alone are one unit each, so many are encoded as one text and told apart by their last tokens.
-        plain = [w for w in words if w.isascii() and w.isalpha()]
+        # Plain words are one unit each, so many are encoded as one text and told apart by their last tokens.
+        plain = [w for w in words if is_plain(w)]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             data = ids.tobytes()
             self.young.update([(w, data[a:b]) for w, a, b in zip(some, [0, *stops], stops, strict=False)])
-        others = [w for w in words if not (w.isascii() and w.isalpha())]
+        others = [w for w in words if not is_plain(w)]
         for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.young[w] = np.array(e.ids, dtype="<u4").tobytes()
