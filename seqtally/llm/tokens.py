@@ -32,9 +32,13 @@ class WordEncoder:
 
     def __init__(self, path: str, cached_words: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Plain words need no more than this before the same model takes them.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.normalizer = normalizers.Lowercase()
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         size = self.tokenizer.get_vocab_size()
         self.ends = np.zeros(size, dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
@@ -88,7 +92,7 @@ class WordEncoder:
         plain = [w for w in words if is_plain(w)]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             data = ids.tobytes()
             self.young.update([(w, data[a:b]) for w, a, b in zip(some, [0, *stops], stops, strict=False)])
