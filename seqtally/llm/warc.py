@@ -221,6 +221,8 @@ class WarcReader(DataSourceReader):
         from pyarrow import fs as pafs
 
         fs, folder = filesystem(self.path)
+        if fs.get_file_info(folder).type == pafs.FileType.File:
+            return [Archive(folder)]
         found = fs.get_file_info(pafs.FileSelector(folder))
         lists = [f.path for f in found if f.base_name.startswith("_manifest-")]
         names = {n for p in lists for n in fs.open_input_stream(p).read().decode().split()}
@@ -248,7 +250,8 @@ class WarcReader(DataSourceReader):
                         new = content.take(min(left, len(content.data)))
                         http, left = http + new, left - len(new)
                     http, _, begun = http.partition(b"\r\n\r\n")
-                    length = next((int(v) for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if k.strip().lower() == b"content-length" and v.strip().isdigit()), None)
+                    # Only a revisit, which holds no payload, needs the length that the server stated.
+                    length = len(begun) + left if row["record_type"] != "revisit" else next((int(v) for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if k.strip().lower() == b"content-length" and v.strip().isdigit()), None)
                 else:
                     begun, length = b"", left
                 payload = None

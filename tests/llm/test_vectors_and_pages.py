@@ -63,7 +63,9 @@ def test_archives_of_other_writers_are_read(spark):
     noise = np.random.default_rng(2).bytes(300000)
     http = b"HTTP/1.1 200 OK\r\nContent-Length: 300000\r\n\r\n" + noise
     records = [record(0, "warcinfo", "application/warc-fields", b"software: made up\r\n"), record(1, "response", "application/http; msgtype=response", http), record(2, "resource", "text/plain", b"a\r\n\r\nb"), record(3, "response", "application/http", b"HTTP/1.1 204 None\r\n\r\n")]
-    expected = [("<urn:0>", 19, b"software: made up\r\n"), ("<urn:1>", 300000, noise), ("<urn:2>", 6, b"a\r\n\r\nb"), ("<urn:3>", None, b"")]
+    # The stated length of this invented response is wrong.
+    records.append(record(4, "response", "application/http", b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nseventeen letters"))
+    expected = [("<urn:0>", 19, b"software: made up\r\n"), ("<urn:1>", 300000, noise), ("<urn:2>", 6, b"a\r\n\r\nb"), ("<urn:3>", 0, b""), ("<urn:4>", 17, b"seventeen letters")]
     for name, data in [("a.warc.gz", b"".join(map(gzip.compress, records))), ("b.warc.gz", gzip.compress(b"".join(records))), ("c.warc", b"".join(records))]:
         path = shared_folder(spark)
         fs, folder = warc.filesystem(path)
@@ -73,4 +75,5 @@ def test_archives_of_other_writers_are_read(spark):
         rows = warc.read_archives(spark, path).collect()
         assert [(r.record_id, r.payload_bytes, r.payload and bytes(r.payload) or r.payload) for r in rows] == expected
         rows = warc.read_archives(spark, path, payloads=False).where("record_type = 'response'").collect()
-        assert [(r.record_id, r.payload_bytes, r.payload) for r in rows] == [("<urn:1>", 300000, None), ("<urn:3>", None, None)]
+        assert [(r.record_id, r.payload_bytes, r.payload) for r in rows] == [("<urn:1>", 300000, None), ("<urn:3>", 0, None), ("<urn:4>", 17, None)]
+        assert warc.read_archives(spark, f"{path}/{name}").count() == len(records)
