@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seqtally.functions.bases import canonical
 from seqtally.operators.layout import record_chunks
 from seqtally.operators.stretches import chunk_counts, dealt, dealt_kmers
-from seqtally.plans import comparison_jobs, graph_jobs
+from seqtally.plans import assembly_jobs, comparison_jobs, graph_jobs
 
 TURN = str.maketrans("ACGT", "TGCA")
 
@@ -44,6 +44,8 @@ def test_long_kmers_are_never_shuffled_one_by_one(spark, data_root):
     d = f"{data_root}/sf0.001"
     rows = made_up(spark)[1]
     for df in (
+        assembly_jobs.assembly_snps(spark, d),
+        assembly_jobs.assembly_synteny(spark, d),
         graph_jobs.organism_marker_kmers(spark, d),
         comparison_jobs.repeat_regions(spark, d),
         chunk_counts(record_chunks(rows, ["id"], "bases", 21), 21, "both"),
