@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqtally.functions.bases import canonical
+from seqtally.operators import representatives
 from seqtally.operators.layout import record_chunks
 from seqtally.operators.stretches import chunk_counts, dealt, dealt_kmers
 from seqtally.plans import assembly_jobs, comparison_jobs, graph_jobs
+from seqtally.sources.storage import stored
 
 TURN = str.maketrans("ACGT", "TGCA")
 
@@ -53,3 +55,12 @@ def test_long_kmers_are_never_shuffled_one_by_one(spark, data_root):
         keys = re.findall(r"hashpartitioning\(([^)]*)", df._jdf.queryExecution().executedPlan().toString())
         assert any(k.startswith("part#") for k in keys)
         assert not any(re.search("kmer#|around#|_groupingexpression#", k) for k in keys)
+
+
+def test_near_identical_genomes_are_compared_by_their_kmers_in_common(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(representatives, "stored", lambda df: kept.append(df.count()) or stored(df))
+    held = spark.range(3).select(F.col("id").alias("genome"), F.explode(F.sequence(F.lit(1), F.lit(500))).alias("kmer"))
+    found = representatives.representatives(held, spark.range(3).toDF("genome")).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 1.0), (1, 0, 1.0), (2, 0, 1.0)}
+    assert max(kept) <= 3
