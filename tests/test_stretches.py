@@ -49,6 +49,7 @@ def test_long_kmers_are_never_shuffled_one_by_one(spark, data_root):
         assembly_jobs.assembly_snps(spark, d),
         assembly_jobs.assembly_synteny(spark, d),
         graph_jobs.organism_marker_kmers(spark, d),
+        graph_jobs.kmer_colour_classes(spark, d),
         comparison_jobs.repeat_regions(spark, d),
         chunk_counts(record_chunks(rows, ["id"], "bases", 21), 21, "both"),
     ):
