@@ -65,3 +65,9 @@ def test_near_identical_genomes_are_compared_by_their_kmers_in_common(spark, mon
     found = representatives.representatives(held, spark.range(3).toDF("genome")).collect()
     assert {tuple(r) for r in found} == {(0, 0, 1.0), (1, 0, 1.0), (2, 0, 1.0)}
     assert max(kept) <= 3
+
+
+def test_records_meet_files_without_a_table_of_their_kmers(spark, data_root):
+    found = comparison_jobs.record_genome_match(spark, f"{data_root}/sf0.001")
+    kept = spark.read.parquet(*found.inputFiles()).count()
+    assert kept * 10 < found.agg(F.sum("kmers")).first()[0]
