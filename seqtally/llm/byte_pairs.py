@@ -42,7 +42,27 @@ def stretches(text: str, size: int = STRETCH):
     yield text[start:]
 
 
-class BytePairCodec:
+def read_spec(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+class TokenTexts:
+    """The bytes of every token of a vocabulary file, all that decoding needs."""
+
+    def __init__(self, spec: dict):
+        byte_of = byte_letters()
+        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes |= {i: t.encode() for t, i in self.special.items()}
+
+    def decode(self, ids: bytes | None) -> str:
+        """The text of ids; unknown ids have none, and bytes that are no UTF-8 become U+FFFD."""
+        numbers = np.frombuffer(ids or b"", dtype="<u4").tolist()
+        return b"".join([self.bytes.get(i, b"") for i in numbers]).decode("utf-8", "replace")
+
+
+class BytePairCodec(TokenTexts):
     """Encodes and decodes with a byte-level BPE vocabulary in the format of the tokenizers library.
 
     The ids of a piece follow from its prefixes. BPE gives every prefix exactly
@@ -57,24 +77,21 @@ class BytePairCodec:
         import ahocorasick
         import regex
 
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        byte_of, vocabulary = byte_letters(), spec["model"]["vocab"]
-        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        self.size = {i: len(b) for i, b in self.bytes.items()}
+        spec = read_spec(path)
+        super().__init__(spec)
+        vocabulary = spec["model"]["vocab"]
+        self.size = {i: len(self.bytes[i]) for i in vocabulary.values()}
         self.matches = ahocorasick.Automaton()
-        for i, b in self.bytes.items():
-            self.matches.add_word(b.decode("latin-1"), i)
+        for i in vocabulary.values():
+            self.matches.add_word(self.bytes[i].decode("latin-1"), i)
         self.matches.make_automaton()
         #: The number of the merge that joins two tokens, and for each token that number and its two parts.
         self.merge: dict[tuple[int, int], int] = {}
-        self.parts = dict.fromkeys(self.bytes, (-1, -1, -1))
+        self.parts = dict.fromkeys(self.size, (-1, -1, -1))
         for number, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]):
             pair = vocabulary[a], vocabulary[b]
             self.merge[pair] = number
             self.parts[vocabulary[a + b]] = (number, *pair)
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes |= {i: t.encode() for t, i in self.special.items()}
         by_length = sorted(self.special, key=len, reverse=True)
         self.between = re.compile(f"({'|'.join(map(re.escape, by_length))})") if by_length else None
         self.pieces = regex.compile(PIECE)
@@ -150,11 +167,6 @@ class BytePairCodec:
                 out.append(b"".join([self.young.get(p) or self.learn(p) for p in self.pieces.findall(stretch)]))
         return b"".join(out)
 
-    def decode(self, ids: bytes | None) -> str:
-        """The text of ids; unknown ids have none, and bytes that are no UTF-8 become U+FFFD."""
-        numbers = np.frombuffer(ids or b"", dtype="<u4").tolist()
-        return b"".join([self.bytes.get(i, b"") for i in numbers]).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def codec(path: str) -> BytePairCodec:
@@ -162,6 +174,12 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
+@lru_cache(maxsize=1)
+def texts_of(path: str) -> TokenTexts:
+    """What a worker that only decodes keeps, a small part of the codec."""
+    return TokenTexts(read_spec(path))
+
+
 def token_ids(text: Column | str, tokenizer: str | None = None) -> Column:
     """The ids of each whole text, as little-endian unsigned 32-bit integers in a binary value.
 
@@ -190,6 +208,6 @@ def token_text(ids: Column | str, tokenizer: str | None = None) -> Column:
     def decode(values):
         import pyarrow as pa
 
-        return pa.array([codec(path).decode(v.as_py()) for v in values], pa.string())
+        return pa.array([texts_of(path).decode(v.as_py()) for v in values], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

@@ -175,3 +175,10 @@ def test_conversations_are_repaired(spark):
         numbers = {r[1] for r in rows if r[0] == c} - {None}
         assert found[c].gaps == (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0)
     assert dialogue.conversation_edits(turns.where(F.lit(False))).count() == 0
+
+
+def test_decoding_keeps_no_encoder():
+    path = byte_pairs.default_tokenizer()
+    texts = byte_pairs.texts_of(path)
+    assert not hasattr(texts, "matches")
+    assert texts.decode(byte_pairs.codec(path).encode("made up é <|endoftext|>")) == "made up é <|endoftext|>"
