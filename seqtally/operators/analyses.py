@@ -16,9 +16,8 @@ from seqtally.functions.bases import canonical, is_palindromic
 from seqtally.operators.kmers import (
     any_window_pattern,
     count_non_canonical,
-    fold_to_canonical,
-    kmer_array,
 )
+from seqtally.operators.numbers import longest_numbers
 
 # Candidate ranking for top-N lists: each group is split into this many
 # hash buckets, each bucket keeps its own top N, and only those candidates
@@ -84,32 +83,28 @@ def palindromic_counts(occurrences: DataFrame, by: Sequence[str] = ("file_id",))
 def sweep(record_chunks_max: DataFrame, ks: Sequence[int], chunk: int) -> DataFrame:
     """For each k: windows, distinct as-written and distinct canonical k-mers.
 
-    ``record_chunks_max`` are chunks cut with the largest k; each k reads only
-    its own window starts (the first ``chunk`` positions of a chunk), so one
-    scan serves every k.
+    ``record_chunks_max`` are chunks cut with the largest k; each window start lies in
+    the first ``chunk`` positions of one chunk.  Windows are formed once: at every
+    start the longest that holds no N.  A shorter k-mer is the first part of these,
+    so its counts come from the table of distinct longest ones, which has
+    at most 4^k rows for each k whatever the input.
     """
     ks = list(ks)
-    per_k = record_chunks_max.select(F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "seq")
-    exprs = F.lit(None).cast("array<string>")
-    for k in ks:
-        exprs = F.when(F.col("k") == k, kmer_array(F.substring("seq", 1, chunk + k - 1), k)).otherwise(exprs)
-    occ = per_k.select("k", F.explode(exprs).alias("kmer"))
-    nc = count_non_canonical(occ, ["k"])
-    canon = fold_to_canonical(nc, ["k"])
-    a = nc.groupBy("k").agg(F.sum("count").cast("long").alias("windows"), F.count(F.lit(1)).alias("distinct_non_canonical"))
-    b = canon.groupBy("k").agg(F.count(F.lit(1)).alias("distinct_canonical"))
-    spark = record_chunks_max.sparkSession
-    base = spark.createDataFrame([(k,) for k in ks], "k int")
-    return (
-        base.join(a, "k", "left")
-        .join(b, "k", "left")
-        .select(
-            F.col("k").cast("int"),
-            F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
-            F.coalesce("distinct_non_canonical", F.lit(0)).cast("long").alias("distinct_non_canonical"),
-            F.coalesce("distinct_canonical", F.lit(0)).cast("long").alias("distinct_canonical"),
-        )
+    counts = longest_numbers(record_chunks_max, max(ks), chunk).groupBy("size", "number", "turned").agg(F.count("*").alias("count"))
+    parts = counts.select("*", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")).where("size >= k")
+    # The first k bases of a k-mer are the last k of its reverse complement.
+    number = F.call_function("shiftright", "number", 2 * (F.col("size") - F.col("k")))
+    turned = F.col("turned").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 2 * F.col("k")) - 1)
+    written = parts.select("k", number.alias("number"), turned.alias("turned"), "count")
+    pairs = written.groupBy("k", F.least("number", "turned").alias("pair")).agg(
+        F.sum("count").alias("count"), F.max((F.col("number") <= F.col("turned")).cast("int")).alias("as_is"), F.max((F.col("number") > F.col("turned")).cast("int")).alias("other")
+    )
+    found = pairs.groupBy("k").agg(
+        F.sum("count").alias("windows"), F.sum(F.col("as_is") + F.col("other")).alias("distinct_non_canonical"), F.count("*").alias("distinct_canonical")
     )
+    base = record_chunks_max.sparkSession.createDataFrame([(k,) for k in ks], "k int")
+    numbers = ["windows", "distinct_non_canonical", "distinct_canonical"]
+    return base.join(found, "k", "left").select("k", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers])
 
 
 def positions_of(chunked: DataFrame, queries: Sequence[str], chunk: int, key: str = "record_id") -> DataFrame:

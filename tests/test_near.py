@@ -1,8 +1,9 @@
-"""Places that nearly equal a pattern, against plain comparisons."""
+"""Places that nearly equal a pattern, and windows read as numbers, against plain comparisons."""
 
 import random
 
 from seqtally.operators.near import near_sites
+from seqtally.operators.numbers import longest_numbers
 from tests.brute import revcomp
 
 
@@ -18,3 +19,16 @@ def test_near_sites_are_found_without_sending_all_windows_to_every_task(spark):
     got = {(r.owner_id, r.site): (r.n, r.mismatches) for r in near.collect()}
     assert got == {(1, probe): (2, 0), (1, changed): (1, 2), (1, revcomp(changed)): (1, 2)}
     assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_longest_windows_are_formed_once_for_each_place(spark):
+    texts = ["ACGTNNGA", "", "N", "TTTTTTTTT"]
+    chunked = spark.createDataFrame([(t,) for t in texts], "seq string")
+    digit = str.maketrans("ACGT", "0123")
+    expected = []
+    for t in texts:
+        for i in range(min(len(t), 6)):
+            w = t[i : i + 4].split("N")[0]
+            if w:
+                expected.append((len(w), int(w.translate(digit), 4), int(revcomp(w).translate(digit), 4)))
+    assert sorted(tuple(r) for r in longest_numbers(chunked, 4, 6).collect()) == sorted(expected)
