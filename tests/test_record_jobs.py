@@ -182,3 +182,16 @@ def test_smallest_distinct_k(ctx):
         found = ([w for b in seqs for w in windows(b, k)] for k in range(1, 33))
         expected[f] = next((k for k, w in enumerate(found, 1) if w and len(set(w)) >= 0.8 * len(w)), None)
     assert {r.file_id: r.k for r in RJ.min_distinct_k(spark, d).collect()} == expected
+
+
+def test_smallest_distinct_k_skips_what_cannot_be_distinct(ctx, monkeypatch):
+    spark, d, cur = ctx
+    tried = []
+    cut = RJ.record_chunks
+    monkeypatch.setattr(RJ, "record_chunks", lambda records, keys, seq, k: tried.append(k) or cut(records, keys, seq, k))
+    RJ.min_distinct_k(spark, d).collect()
+    sizes = {}
+    for f, b, _ in cur.values():
+        sizes[f] = sizes.get(f, 0) + len(b or "")
+    assert tried == sorted(set(tried))
+    assert 1 not in tried or any(0.8 * n <= 4 for n in sizes.values())
