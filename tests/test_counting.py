@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 
 import pytest
 
 from seqtally.operators import kmers, layout as L, prefix
 from seqtally.plans.jobs import count_lines
-from tests.brute import count, file_units
+from tests.brute import canon, count, file_units
 
 
 def lines_df(spark, text_by_file):
@@ -129,3 +130,12 @@ def test_rank_sorted_is_dense_and_ordered(spark):
     out = kmers.rank_sorted(df).collect()
     assert [r.pos for r in out] == list(range(1, len(out) + 1))
     assert [r.kmer for r in out] == sorted(r.kmer for r in out)
+
+
+def test_both_strands_of_long_kmers_are_counted_in_one_row(spark):
+    texts = ["ACGTACGTACGTAC", "GTACGTACGTACGT", "GTACGTACGTACGT", "AAAAAAATTTTTTT", "CCCCCCCCCCCCCC"]
+    counts = kmers.count_by_type(spark.createDataFrame([(w,) for w in texts], "kmer string"), 14, "both")
+    expected = Counter(("non-canonical", w) for w in texts) + Counter(("canonical", canon(w)) for w in texts)
+    assert {(r.counting_type, r.kmer): r["count"] for r in counts.collect()} == expected
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
