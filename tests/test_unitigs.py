@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from seqtally.operators.unitigs import followed, unitigs
+from seqtally.operators.unitigs import cut_places, followed, unitigs
 from seqtally.plans import graph_jobs
 from tests.brute import revcomp, windows
 
@@ -54,6 +54,28 @@ def test_closed_chains_and_palindromes(spark):
     assert sorted(map(len, got)) == [100, 200, 320]
 
 
+def test_sequences_are_cut_only_at_their_ends_and_branches(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choice("ACGT") for _ in range(40_000))
+    # The second sequence differs from the first in one base and is read on the other strand.
+    other = revcomp(text[:20_000] + "ACGT"["CGTA".index(text[20_000])] + text[20_001:])
+    for k in (21, 41):
+        got = cut_places(spark.createDataFrame([(1, text), (2, other)], "run_id long, run string"), k).collect()
+        size = k - 1
+        ends = {(run, at, None) for run in (1, 2) for at in (1, 40_001 - size)}
+        branches = {(1, 20_001 - size, None), (1, 20_002, None), (2, 40_000 - 20_000 - size, None), (2, 20_001, None)}
+        assert {tuple(r) for r in got} == ends | branches and len(got) == 8
+
+
+@pytest.mark.parametrize("k", [33, 35, 71])
+def test_unitigs_of_long_kmers(spark, k):
+    rng = random.Random(k)
+    genome = "".join(rng.choice("ACGT") for _ in range(600))
+    texts = [genome[:400], revcomp(genome[300:]), genome[100:200] + genome[350:500]]
+    got = unitigs(spark.createDataFrame([(t,) for t in texts], "bases string"), k).collect()
+    assert sorted(r.sequence for r in got) == sorted(walked(texts, k))
+
+
 def test_chains_are_followed_in_few_rounds(spark):
     n = 500
     links = spark.range(n).select(F.col("id").alias("before"), (F.col("id") + 1).alias("behind")).unionByName(
