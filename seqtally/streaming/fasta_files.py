@@ -21,14 +21,15 @@ def start_file_counts(
     checkpoint: str,
     file_key: Callable[[Column], Column] = F.element_at,
     k: int = 5,
-    files_per_batch: int = 4,
+    bytes_per_batch: int = 1 << 30,
 ) -> StreamingQuery:
     """Append per-file as-written k-mer counts (file_key, kmer, count) to ``table``.
 
     The file source remembers which paths it has read, and each micro-batch
     also skips files whose key already has counts in the table, so a file
     landing again under another name is not counted twice.  A replayed batch
-    overwrites its own ``batch=<id>`` folder.  ``file_key`` maps the path
+    overwrites its own ``batch=<id>`` folder.  Batches are parted by size, so that
+    many small files don't make many batches.  ``file_key`` maps the path
     column to the file's identity (by default the path itself).
     """
 
@@ -51,7 +52,7 @@ def start_file_counts(
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(landing)
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split_start"))
     )
