@@ -3,7 +3,8 @@
 import random
 
 from seqtally.operators.near import near_sites
-from seqtally.operators.numbers import longest_numbers
+from seqtally.operators.numbers import longest_numbers, task_counts
+from seqtally.operators.sketches import count_min
 from tests.brute import revcomp
 
 
@@ -32,3 +33,12 @@ def test_longest_windows_are_formed_once_for_each_place(spark):
             if w:
                 expected.append((len(w), int(w.translate(digit), 4), int(revcomp(w).translate(digit), 4)))
     assert sorted(tuple(r) for r in longest_numbers(chunked, 4, 6).collect()) == sorted(expected)
+
+
+def test_each_task_combines_its_kmers(spark):
+    texts = ["ACGTNACGTTA", "TTTT", "", "AC"] * 50
+    got = task_counts(spark.createDataFrame([(t,) for t in texts], "seq string").coalesce(1), 3).collect()
+    assert {r.kmer: r["count"] for r in got} == {"ACG": 150, "AAC": 50, "TAA": 50, "AAA": 100}
+    assert len(got) == 4
+    estimated = count_min(spark.createDataFrame(got)).collect()
+    assert {r.kmer: r.est_count for r in estimated} == {r.kmer: r["count"] for r in got}
