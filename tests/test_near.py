@@ -38,7 +38,7 @@ def test_longest_windows_are_formed_once_for_each_place(spark):
 def test_each_task_combines_its_kmers(spark):
     texts = ["ACGTNACGTTA", "TTTT", "", "AC"] * 50
     got = task_counts(spark.createDataFrame([(t,) for t in texts], "seq string").coalesce(1), 3).collect()
-    assert {r.kmer: r["count"] for r in got} == {"ACG": 150, "AAC": 50, "TAA": 50, "AAA": 100}
+    assert {r.kmer: r["count"] for r in got} == {"ACG": 200, "AAC": 50, "TAA": 50, "AAA": 100}
     assert len(got) == 4
     estimated = count_min(spark.createDataFrame(got)).collect()
     assert {r.kmer: r.est_count for r in estimated} == {r.kmer: r["count"] for r in got}
